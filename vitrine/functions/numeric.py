@@ -42,4 +42,4 @@ def parse_locale_number(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     cleaned = F.regexp_replace(F.regexp_replace(F.trim(c), r"\.", ""), ",", ".")
-    return F.when(cleaned.rlike(r"^[-+]?[0-9]+(\.[0-9]+)?$"), F.try_cast(cleaned, "double"))
+    return F.when(cleaned.rlike(r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), cleaned.try_cast("double"))
