@@ -47,9 +47,20 @@ def fold_accents(c: Column | str) -> Column:
     return F.translate(col_of(c), ACCENTED, UNACCENTED)
 
 
+def strip_accents(c: Column | str) -> Column:
+    """Remove diacritics by canonical decomposition, on the JVM.
+
+    Calls the Java library Spark ships with (``StringUtils.stripAccents``),
+    which decomposes every character and drops combining marks, so any
+    accented letter is covered, not only a fixed table.
+    """
+    return F.call_function("reflect", F.lit("org.apache.commons.lang3.StringUtils"),
+                           F.lit("stripAccents"), col_of(c))
+
+
 def slug(c: Column | str) -> Column:
     """Accent-free lower-case slug: non-alphanumeric runs become '-', ends trimmed of '-'."""
-    low = F.lower(fold_accents(col_of(c)))
+    low = F.lower(strip_accents(col_of(c)))
     dashed = F.regexp_replace(low, r"[^a-z0-9]+", "-")
     return F.regexp_replace(dashed, r"^-+|-+$", "")
 
