@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -59,7 +60,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for a job's own tables."""
+    """A fresh, uniquely named sub-folder path of the checkpoint folder for a job's own tables."""
     base = checkpoint_dir(spark)
-    path = os.path.join(base, name)
-    return path
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
