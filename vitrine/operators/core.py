@@ -37,7 +37,8 @@ def first_by_min(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     Written as ``min(struct(...))`` so Spark does a partial aggregate before
     the shuffle: copies and hot keys are reduced on the map side.
     """
-    fields = list(order) + [c for c in payload if c not in order]
+    fields = [c for c in order if c not in keys]
+    fields += [c for c in payload if c not in fields and c not in keys]
     agg = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
     return agg.select(*keys, *[F.col("_best")[c].alias(c) for c in fields])
 

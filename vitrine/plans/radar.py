@@ -20,6 +20,8 @@ from vitrine.functions.numeric import round_half_away
 from vitrine.functions.text import CI, contains_any, first_matching_label, strip_markup
 from vitrine.operators.core import add_rank, keep_first, top_k
 from vitrine.operators.quantiles import exact_quantiles
+from vitrine.session import scratch_path
+from vitrine.sources.snapshots import merge_newest_week, write_merged, write_week_snapshots
 from vitrine.sources.tables import read_table
 
 POSTING = ["source", "company_slug", "job_id"]
@@ -523,3 +525,21 @@ def newest(clean_wide: DataFrame, k: int = 25) -> DataFrame:
 
 def newest_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return newest(clean_postings(spark, base_dir))
+
+
+# ---------------------------------------------------------------- landing and upserts
+
+SNAPSHOT_COLUMNS = ["source", "job_id", "company_slug", "snapshot_week", "_ingest_ts", "_written_week"]
+
+
+def postings_snapshot_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the raw postings as weekly snapshot partitions in a fresh folder and read them back."""
+    stored = write_week_snapshots(read_table(spark, base_dir, "job_postings"), scratch_path(spark, "postings-weeks"))
+    return stored.select(*SNAPSHOT_COLUMNS)
+
+
+def postings_merge_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the newest week into the earlier postings and store the result as a new version."""
+    merged = merge_newest_week(read_table(spark, base_dir, "job_postings"))
+    target = write_merged(merged, scratch_path(spark, "postings-merged"))
+    return spark.read.parquet(target)
