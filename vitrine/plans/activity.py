@@ -71,3 +71,24 @@ def session_aggregate(ev: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
 
 def visit_sessions_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return sessions(activity_events(spark, base_dir))
+
+
+# Reference SQL (DuckDB) for the activity mix.
+ACTIVITY_MIX_SQL = """
+WITH d AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY event_id
+      ORDER BY ts NULLS FIRST, user_id NULLS FIRST, event_type NULLS FIRST, value NULLS FIRST,
+               props NULLS FIRST) AS rn
+    FROM events) WHERE rn = 1),
+p AS (
+  SELECT strftime(ts, '%Y') AS period, event_type, user_id FROM d
+  UNION ALL
+  SELECT 'all' AS period, event_type, user_id FROM d),
+a AS (
+  SELECT period, event_type, CAST(COUNT(*) AS BIGINT) AS n, CAST(COUNT(DISTINCT user_id) AS BIGINT) AS users
+  FROM p WHERE period IS NOT NULL GROUP BY period, event_type)
+SELECT period, event_type, n, CAST(ROUND(n * 100.0 / SUM(n) OVER (PARTITION BY period)) AS INTEGER) AS pct, users
+FROM a
+"""

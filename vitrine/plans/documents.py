@@ -270,3 +270,15 @@ def structured_metadata(pages: DataFrame, type_name: str = "Article") -> DataFra
 def article_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     return structured_metadata(read_table(spark, base_dir, "pages"))
 
+
+
+# Reference SQL (DuckDB) for page links.  RE2 has no look-behind, so the
+# character before ``href`` is matched instead.
+PAGE_LINKS_SQL = """
+WITH h AS (
+  SELECT page_id, unnest(regexp_extract_all(html, '(?i)(?:^|[^\\w-])href="([^"]*)"', 1)) AS href FROM pages),
+l AS (SELECT page_id, split_part(href, '?', 1) AS link FROM h)
+SELECT page_id, link, CAST(COUNT(*) AS INTEGER) AS n
+FROM l WHERE link <> '' AND contains(link, '/')
+GROUP BY page_id, link
+"""

@@ -35,8 +35,8 @@ NON_STATES = ["ZZ", "VT"]
 PT_MONTHS = ["jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set", "out", "nov", "dez"]
 
 # Fixed voter age bands (inclusive bounds; None is open-ended).
-AGE_BANDS = [("16-17", 16, 17), ("18-24", 18, 24), ("25-34", 25, 34), ("35-44", 35, 44),
-             ("45-59", 45, 59), ("60-69", 60, 69), ("70+", 70, None)]
+AGE_BANDS = [("16–17", 16, 17), ("18–24", 18, 24), ("25–34", 25, 34), ("35–44", 35, 44),
+             ("45–59", 45, 59), ("60–69", 60, 69), ("70+", 70, None)]
 
 
 # ---------------------------------------------------------------- registry
@@ -601,3 +601,42 @@ def readings_quality(raw: DataFrame) -> DataFrame:
 
 def poll_readings_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return readings_quality(read_table(spark, base_dir, "poll_readings"))
+
+
+# Reference SQL (DuckDB) for the voter age bands, used to check the job.
+VOTER_AGE_BANDS_SQL = """
+WITH v AS (
+  SELECT TRY_CAST(NULLIF(regexp_extract(faixa_etaria, '(\\d+)', 1), '') AS INTEGER) AS age,
+         COALESCE(qt_eleitores, 0) AS q
+  FROM voter_roll),
+b AS (
+  SELECT CASE WHEN age BETWEEN 16 AND 17 THEN '16–17' WHEN age BETWEEN 18 AND 24 THEN '18–24'
+              WHEN age BETWEEN 25 AND 34 THEN '25–34' WHEN age BETWEEN 35 AND 44 THEN '35–44'
+              WHEN age BETWEEN 45 AND 59 THEN '45–59' WHEN age BETWEEN 60 AND 69 THEN '60–69'
+              WHEN age >= 70 THEN '70+' END AS band, q
+  FROM v),
+bands AS (
+  SELECT * FROM (VALUES (1, '16–17'), (2, '18–24'), (3, '25–34'), (4, '35–44'), (5, '45–59'),
+                        (6, '60–69'), (7, '70+')) t(position, band)),
+total AS (SELECT SUM(q) AS t FROM b)
+SELECT bands.position, bands.band, CAST(COALESCE(SUM(b.q), 0) AS BIGINT) AS n,
+       ROUND(COALESCE(SUM(b.q), 0) * 100.0 / (SELECT t FROM total), 1) AS pct
+FROM bands LEFT JOIN b ON b.band = bands.band
+GROUP BY bands.position, bands.band
+"""
+
+# Reference SQL (DuckDB) for the state heat levels.
+STATE_HEAT_LEVELS_SQL = """
+WITH u AS (SELECT unnest(['AC', 'AL', 'AM', 'AP', 'BA', 'CE', 'DF', 'ES', 'GO', 'MA', 'MG', 'MS', 'MT', 'PA',
+                          'PB', 'PE', 'PI', 'PR', 'RJ', 'RN', 'RO', 'RR', 'RS', 'SC', 'SE', 'SP', 'TO']) AS uf),
+t AS (SELECT uf, SUM(COALESCE(qt_eleitores, 0)) AS total FROM voter_roll GROUP BY uf),
+j AS (SELECT u.uf, CAST(COALESCE(t.total, 0) AS BIGINT) AS total,
+             CASE WHEN COALESCE(t.total, 0) > 0 THEN log10(t.total) END AS lg
+      FROM u LEFT JOIN t ON t.uf = u.uf),
+s AS (SELECT *, MIN(lg) OVER () AS lo, MAX(lg) OVER () AS hi FROM j)
+SELECT uf, total,
+       CAST(CASE WHEN lg IS NULL THEN -1 WHEN hi = lo THEN 0
+                 ELSE floor(((lg - lo) / (hi - lo)) * 4 + 0.5) END AS INTEGER) AS level,
+       lg IS NULL AS no_sample
+FROM s
+"""

@@ -434,3 +434,37 @@ def timeline(m: DataFrame, step: int = 5, end: int = 90) -> DataFrame:
 
 def goal_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeline(matches(spark, base_dir))
+
+
+# Reference SQL (DuckDB) for team records.
+TEAM_RECORDS_SQL = """
+WITH m AS (
+  SELECT competition, team1, team2, COALESCE(score.ft, score.et) AS fin, score.ft AS ft
+  FROM fixtures WHERE score IS NOT NULL),
+s AS (
+  SELECT competition, team1 AS team, fin[1] AS gf, fin[2] AS ga, ft[1] AS ftf, ft[2] AS fta FROM m
+  UNION ALL
+  SELECT competition, team2 AS team, fin[2] AS gf, fin[1] AS ga, ft[2] AS ftf, ft[1] AS fta FROM m),
+a AS (
+  SELECT competition, team, CAST(COUNT(*) AS INTEGER) AS played,
+         CAST(COUNT(*) FILTER (WHERE ftf > fta) AS INTEGER) AS won,
+         CAST(COUNT(*) FILTER (WHERE ftf = fta) AS INTEGER) AS drawn,
+         CAST(COUNT(*) FILTER (WHERE ftf < fta) AS INTEGER) AS lost,
+         CAST(COALESCE(SUM(gf), 0) AS INTEGER) AS goals_for,
+         CAST(COALESCE(SUM(ga), 0) AS INTEGER) AS goals_against,
+         CAST(COUNT(*) FILTER (WHERE ga = 0) AS INTEGER) AS clean_sheets
+  FROM s GROUP BY competition, team)
+SELECT competition, team, played, won, drawn, lost, goals_for, goals_against,
+       goals_for - goals_against AS goal_diff,
+       ROUND(goals_against / CAST(played AS DOUBLE), 2) AS conceded_per_match, clean_sheets
+FROM a
+"""
+
+# Reference SQL (DuckDB) for the distinct real teams per competition.
+COMPETITION_PARTICIPANTS_SQL = """
+WITH n AS (SELECT competition, team1 AS team FROM fixtures UNION SELECT competition, team2 FROM fixtures)
+SELECT competition, CAST(COUNT(*) AS INTEGER) AS n_teams, list_sort(list(team)) AS teams
+FROM n
+WHERE team IS NOT NULL AND trim(team) <> '' AND NOT regexp_matches(team, '^[WL]\\d+$|^[12][A-Z]$')
+GROUP BY competition
+"""

@@ -122,3 +122,12 @@ def distinct_rows(stock: DataFrame) -> DataFrame:
 
 def key_stock_distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_rows(read_table(spark, base_dir, "key_stock"))
+
+
+# Reference SQL (DuckDB) for the distinct key-stock rows.
+KEY_STOCK_DISTINCT_ROWS_SQL = """
+SELECT Data, ISPB, trim(Nome) AS Nome, TipoChave, NaturezaUsuario, Segmento, qtdChaves, _snapshot,
+       CAST(COUNT(*) AS BIGINT) AS copies
+FROM key_stock
+GROUP BY Data, ISPB, trim(Nome), TipoChave, NaturezaUsuario, Segmento, qtdChaves, _snapshot
+"""
