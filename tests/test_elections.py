@@ -76,7 +76,6 @@ def test_first_round_average_and_leader(spark):
 
 
 def test_runoff_needs_exactly_two_rows(spark):
-    base = ("SP", "Inst", "10 mai 2026", 2026, "governador", "2º turno")
     raw = spark.createDataFrame([
         ("SP", "a", "Inst", "10 mai 2026", 2026, "governador", "2º turno", "Ana", None, 55.04),
         ("SP", "a", "Inst", "10 mai 2026", 2026, "governador", "2º turno", "Beto", None, 44.96),
@@ -86,7 +85,6 @@ def test_runoff_needs_exactly_two_rows(spark):
         ("SP", "c", "Inst", "20 mai 2026", 2026, "governador", "2º turno", "Beto", None, 40.0),
         ("SP", "c", "Inst", "20 mai 2026", 2026, "governador", "2º turno", "Caio", None, 10.0),
     ], READINGS)
-    assert base
     out = E.latest_runoffs(E.readings_clean(raw)).collect()
     assert len(out) == 1 and out[0]["medicao_id"] == "a" and out[0]["cand_a"] == "Ana" and out[0]["pct_a"] == 55.0
 

@@ -437,14 +437,26 @@ def approx_salary_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_salary_quantiles_report(clean_postings(spark, base_dir))
 
 
-def approx_employer_counts_report(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact rows and HyperLogLog++ distinct employers and ids per board and week, and per board."""
+def approx_employer_counts_report(raw: DataFrame, method: str = "exact", rsd: float = 0.005) -> DataFrame:
+    """Rows and distinct employers and posting ids per board and week, and per board ('all').
+
+    ``method='exact'`` counts distinct values with Spark's two-phase distinct
+    aggregate: each task first reduces its rows to distinct (board, week,
+    value) triples, so only those are shuffled.  ``method='sketch'`` uses a
+    HyperLogLog++ sketch of relative error ``rsd`` per group instead, which
+    keeps a fixed-size buffer per group; at the precision a 2 % bound needs
+    (rsd 0.005, 64 K registers) the buffers cost more than the exact count
+    on these tables, so exact is the default.
+    """
     both = raw.select("source", "company_slug", "job_id",
                       F.inline(F.array(F.struct(F.col("snapshot_week").alias("w")), F.struct(F.lit("all").alias("w")))))
+    if method == "sketch":
+        companies = F.approx_count_distinct("company_slug", rsd)
+        postings = F.approx_count_distinct("job_id", rsd)
+    else:
+        companies, postings = F.count_distinct("company_slug"), F.count_distinct("job_id")
     return both.groupBy("source", F.col("w").alias("snapshot_week")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("company_slug", rsd).alias("est_companies"),
-        F.approx_count_distinct("job_id", rsd).alias("est_postings"))
+        F.count(F.lit(1)).alias("rows"), companies.alias("est_companies"), postings.alias("est_postings"))
 
 
 def approx_employer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
