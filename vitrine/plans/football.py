@@ -468,3 +468,58 @@ FROM n
 WHERE team IS NOT NULL AND trim(team) <> '' AND NOT regexp_matches(team, '^[WL]\\d+$|^[12][A-Z]$')
 GROUP BY competition
 """
+
+
+# ---------------------------------------------------------------- predictions
+
+def score_predictions(picks: DataFrame, m: DataFrame) -> DataFrame:
+    """Points per user: 3 for the exact full-time score, 1 for the right outcome, else 0.
+
+    ``picks`` has (user, match_id, pick1, pick2).  Only finished matches
+    count; a user's total is a plain grouped sum.
+    """
+    fin = m.filter((F.col("status") == "finished") & F.col("ft1").isNotNull()).select("match_id", "ft1", "ft2")
+    j = picks.join(fin, "match_id")
+    exact = (F.col("pick1") == F.col("ft1")) & (F.col("pick2") == F.col("ft2"))
+    outcome = F.signum(F.col("pick1") - F.col("pick2")) == F.signum(F.col("ft1") - F.col("ft2"))
+    scored = j.withColumn("points", F.when(exact, 3).when(outcome, 1).otherwise(0))
+    return scored.groupBy("user").agg(
+        F.sum("points").cast("int").alias("points"),
+        F.count(F.lit(1)).cast("int").alias("scored_picks"),
+        F.count_if(exact).cast("int").alias("exact"),
+        F.count_if(~exact & outcome).cast("int").alias("outcome_only"))
+
+
+# ---------------------------------------------------------------- two feeds
+
+def team_key(team: Column) -> Column:
+    """Accent-, case- and punctuation-free team name for matching across feeds."""
+    from vitrine.functions.text import slug
+    return slug(team)
+
+
+def reconcile_feeds(a: DataFrame, b: DataFrame, max_days: int = 1) -> DataFrame:
+    """Match fixtures of two feeds on the team pair in either order and a date within ``max_days``.
+
+    Each feed has (id, team1, team2, match_date).  A pair of rows is a match
+    when both pick each other as the closest date (ties by smaller id), so a
+    rematch never pairs twice.  Unmatched rows of both feeds are kept.
+    """
+    def keyed(df: DataFrame, p: str) -> DataFrame:
+        k1, k2 = team_key(F.col("team1")), team_key(F.col("team2"))
+        return df.select(F.col("id").alias(f"{p}_id"), F.col("team1").alias(f"{p}_team1"),
+                         F.col("team2").alias(f"{p}_team2"), F.col("match_date").alias(f"{p}_date"),
+                         F.least(k1, k2).alias("_lo"), F.greatest(k1, k2).alias("_hi"))
+    ka, kb = keyed(a, "a"), keyed(b, "b")
+    cand = ka.join(kb, ["_lo", "_hi"]).filter(
+        F.abs(F.datediff("a_date", "b_date")) <= max_days)
+    gap = F.abs(F.datediff("a_date", "b_date"))
+    best_a = Window.partitionBy("a_id").orderBy(gap, F.col("b_id"))
+    best_b = Window.partitionBy("b_id").orderBy(gap, F.col("a_id"))
+    mutual = (cand.withColumn("_ra", F.row_number().over(best_a)).withColumn("_rb", F.row_number().over(best_b))
+              .filter((F.col("_ra") == 1) & (F.col("_rb") == 1))
+              .select("a_id", "b_id", gap.alias("day_gap")))
+    out = (ka.drop("_lo", "_hi").join(mutual, "a_id", "full_outer")
+           .join(kb.drop("_lo", "_hi"), "b_id", "full_outer"))
+    return out.select("a_id", "b_id", "a_team1", "a_team2", "a_date", "b_team1", "b_team2", "b_date", "day_gap",
+                      F.col("a_id").isNotNull().alias("in_a"), F.col("b_id").isNotNull().alias("in_b"))
