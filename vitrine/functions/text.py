@@ -85,11 +85,39 @@ def title_case_name(c: Column | str) -> Column:
     return F.array_join(kept, " ")
 
 
-def first_matching_label(text: Column, rules: Sequence[tuple[str, str]], default: str | None) -> Column:
+def ci_pattern(text: Column, pattern: str, lowered: bool = False) -> tuple[Column, str]:
+    """Text and pattern for a case-insensitive search.
+
+    A pattern with no upper-case character (so no ``\\S``, ``\\W`` or ``[A-Z]``)
+    is run case-sensitively on the lower-cased text: Java then keeps its
+    fast literal search, which the case-insensitive flag turns off.  Any
+    other pattern runs with ``(?iU)``.  Pass ``lowered=True`` when ``text`` is
+    already lower-cased (a column computed once), so it is not lowered again
+    for every pattern.
+    """
+    if pattern == pattern.lower():
+        return (text if lowered else F.lower(text)), "(?U)" + pattern
+    return text, CI + pattern
+
+
+def ci_rlike(text: Column, pattern: str, lowered: bool = False) -> Column:
+    """Case-insensitive regular-expression search (Unicode aware)."""
+    t, p = ci_pattern(text, pattern, lowered)
+    return t.rlike(p)
+
+
+def ci_extract(text: Column, pattern: str, group: int, lowered: bool = False) -> Column:
+    """Case-insensitive ``regexp_extract``; extracted text comes from the lower-cased form when that is used."""
+    t, p = ci_pattern(text, pattern, lowered)
+    return F.regexp_extract(t, p, group)
+
+
+def first_matching_label(text: Column, rules: Sequence[tuple[str, str]], default: str | None,
+                         lowered: bool = False) -> Column:
     """Ordered rules ``(label, regex)``: the label of the first regex found in ``text``."""
     out = F.lit(default) if default is not None else F.lit(None).cast("string")
     for label, pattern in reversed(list(rules)):
-        out = F.when(text.rlike(CI + pattern), F.lit(label)).otherwise(out)
+        out = F.when(ci_rlike(text, pattern, lowered), F.lit(label)).otherwise(out)
     return out
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.numeric import round_half_away
-from vitrine.functions.text import CI, contains_any, first_matching_label, strip_markup
+from vitrine.functions.text import ci_extract, ci_rlike, contains_any, first_matching_label, strip_markup
 from vitrine.operators.core import add_rank, keep_first, top_k
 from vitrine.operators.quantiles import exact_quantiles
 from vitrine.session import scratch_path
@@ -97,15 +97,18 @@ def relevant_location(location: Column, city: Column, country: Column) -> Column
 
 
 def relevant_title(title: Column) -> Column:
-    return F.coalesce(title.rlike(CI + DATA_TITLE), F.lit(False))
+    return F.coalesce(ci_rlike(title, DATA_TITLE), F.lit(False))
 
 
 def seniority(title: Column) -> Column:
     return first_matching_label(F.coalesce(title, F.lit("")), SENIORITY_RULES, "unspecified")
 
 
-def contract_type(contract_raw: Column, title: Column, description: Column) -> Column:
-    """Structured value (exact, then contained key), else text rules, else unspecified."""
+def contract_type(contract_raw: Column, text_lower: Column) -> Column:
+    """Structured value (exact, then contained key), else text rules, else unspecified.
+
+    ``text_lower`` is the lower-cased title and description (:func:`with_text`).
+    """
     k = F.lower(F.trim(contract_raw))
     exact = F.lit(None).cast("string")
     for key, label in reversed(CONTRACT_MAP):
@@ -113,8 +116,8 @@ def contract_type(contract_raw: Column, title: Column, description: Column) -> C
     contained = F.lit(None).cast("string")
     for key, label in reversed(CONTRACT_MAP):
         contained = F.when(k.contains(key), F.lit(label)).otherwise(contained)
-    text = F.concat(F.coalesce(title, F.lit("")), F.lit(" "), F.coalesce(description, F.lit("")))
-    return F.coalesce(exact, contained, first_matching_label(text, CONTRACT_TEXT_RULES, "unspecified"))
+    return F.coalesce(exact, contained, first_matching_label(text_lower, CONTRACT_TEXT_RULES, "unspecified",
+                                                             lowered=True))
 
 
 def _amount(text: Column) -> Column:
@@ -123,16 +126,17 @@ def _amount(text: Column) -> Column:
     return F.when(v > 0, v)
 
 
-def salary_columns(salary: Column, description: Column) -> list[Column]:
-    """salary_min, salary_max, salary_currency, salary_origin."""
+def salary_columns(salary: Column, desc_lower: Column) -> list[Column]:
+    """salary_min, salary_max, salary_currency, salary_origin.
+
+    ``desc_lower`` is the lower-cased description (:func:`with_text`).
+    """
     smin, smax, scur = salary["min"], salary["max"], salary["currency"]
     structured = smin.isNotNull() | smax.isNotNull()
     lo = F.coalesce(smin, smax)
     hi = F.coalesce(smax, smin)
-    desc = F.coalesce(description, F.lit(""))
-    pattern = CI + SALARY_TEXT
-    a1 = _amount(F.regexp_extract(desc, pattern, 1))
-    a2 = _amount(F.regexp_extract(desc, pattern, 2))
+    a1 = _amount(ci_extract(desc_lower, SALARY_TEXT, 1, lowered=True))
+    a2 = _amount(ci_extract(desc_lower, SALARY_TEXT, 2, lowered=True))
     t_lo = F.least(a1, F.coalesce(a2, a1))
     t_hi = F.greatest(a1, F.coalesce(a2, a1))
     text_ok = a1.isNotNull()
@@ -148,7 +152,7 @@ def salary_columns(salary: Column, description: Column) -> list[Column]:
 
 
 def skill_tagger(rules: DataFrame) -> Column:
-    """One expression tagging a text column ``_text`` with every matching skill, in taxonomy order.
+    """One expression tagging the lower-cased text column ``_text`` with every matching skill, in taxonomy order.
 
     The taxonomy is a small fixed table (its size is checked), read once on
     the driver and compiled into ``array_compact(array(when(rlike)...))``;
@@ -162,7 +166,7 @@ def skill_tagger(rules: DataFrame) -> Column:
     for r in rows:
         cond = F.lit(False)
         for p in r["patterns"] or []:
-            cond = cond | text.rlike(CI + p)
+            cond = cond | ci_rlike(text, p, lowered=True)
         tags.append(F.when(cond, F.lit(r["tag"])))
     if not tags:
         return F.array().cast("array<string>")
@@ -208,24 +212,33 @@ def posting_seniority(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def posting_contract_type(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = latest_per_posting_week(read_table(spark, base_dir, "job_postings"))
-    return kept.select(*POSTING_WEEK, contract_type(F.col("contract_raw"), F.col("title"),
-                                                    F.col("description")).alias("contract_type"))
+    return with_text(kept).select(*POSTING_WEEK, contract_type(F.col("contract_raw"), F.col("_text"))
+                                  .alias("contract_type"))
 
 
 def posting_salary_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = latest_per_posting_week(read_table(spark, base_dir, "job_postings"))
-    return kept.select(*POSTING_WEEK, *salary_columns(F.col("salary"), F.col("description")))
+    return with_text(kept).select(*POSTING_WEEK, *salary_columns(F.col("salary"), F.col("_desc")))
 
 
 def skill_text(title: Column, description: Column) -> Column:
     return F.concat(F.coalesce(title, F.lit("")), F.lit(" "), F.coalesce(description, F.lit("")))
 
 
+def with_text(df: DataFrame) -> DataFrame:
+    """Add the lower-cased texts the rules search, computed once per row.
+
+    ``_text`` is title and description, ``_desc`` the description alone.
+    The rules then run case-sensitively on them (see ``ci_pattern``).
+    """
+    return (df.withColumn("_text", F.lower(skill_text(F.col("title"), F.col("description"))))
+            .withColumn("_desc", F.lower(F.coalesce(F.col("description"), F.lit("")))))
+
+
 def posting_skill_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = latest_per_posting_week(read_table(spark, base_dir, "job_postings"))
     tagger = skill_tagger(read_table(spark, base_dir, "skill_rules"))
-    return (kept.withColumn("_text", skill_text(F.col("title"), F.col("description")))
-            .select(*POSTING_WEEK, tagger.alias("skills")))
+    return with_text(kept).select(*POSTING_WEEK, tagger.alias("skills"))
 
 
 def posting_markup_clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -244,8 +257,7 @@ def clean_postings_wide(raw: DataFrame, rules: DataFrame) -> DataFrame:
     kept_rows = kept_rows.filter(~non_portal | relevant)
     latest = latest_per_posting(kept_rows)
     company = F.trim("company")
-    return (latest
-            .withColumn("_text", skill_text(F.col("title"), F.col("description")))
+    return (with_text(latest)
             .select(
                 *POSTING,
                 F.when(company == "", F.lit(None).cast("string")).otherwise(company).alias("company"),
@@ -253,8 +265,8 @@ def clean_postings_wide(raw: DataFrame, rules: DataFrame) -> DataFrame:
                 F.col("snapshot_week").alias("week"),
                 F.coalesce(F.col("is_remote"), F.coalesce(F.lower("location").contains("remot"), F.lit(False))).alias("is_remote"),
                 seniority(F.col("title")).alias("seniority"),
-                contract_type(F.col("contract_raw"), F.col("title"), F.col("description")).alias("contract_type"),
-                *salary_columns(F.col("salary"), F.col("description")),
+                contract_type(F.col("contract_raw"), F.col("_text")).alias("contract_type"),
+                *salary_columns(F.col("salary"), F.col("_desc")),
                 skill_tagger(rules).alias("skills"),
                 "url", "city", "published"))
 
@@ -310,8 +322,11 @@ def _latest_signal(signals: DataFrame, signal: str, out: str) -> DataFrame:
 
 def tool_scores(weekly: DataFrame, rules: DataFrame, signals: DataFrame) -> DataFrame:
     """Percent-rank scores of job demand, new repositories and downloads, weighted into a tier."""
-    latest_week = weekly.agg(F.max("week").alias("_w"))
-    last = weekly.join(F.broadcast(latest_week), weekly["week"] == latest_week["_w"])
+    # The weekly table is (week, tag): weeks times the taxonomy, a small aggregate, so
+    # a window over all of it is cheap, and the clean postings are built only once.
+    everything = Window.partitionBy(F.lit(1))
+    last = (weekly.withColumn("_newest", F.max("week").over(everything))
+            .filter(F.col("week") == F.col("_newest")))
     jobs = (last.join(F.broadcast(tag_tools(rules)), "tag")
             .groupBy("tool").agg(F.sum("postings").alias("job_mentions")))
     uni = (tool_universe(rules)
@@ -339,20 +354,18 @@ def jobs_tool_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trending_tools(weekly: DataFrame, rules: DataFrame) -> DataFrame:
     """Share of tool mentions in the recent weeks against the weeks before."""
-    weeks = weekly.select("week").distinct()
-    weeks = (weeks.withColumn("_i", F.row_number().over(Window.orderBy(F.col("week").desc())))
-             .withColumn("_nw", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))))
+    # Windows over the small (week, tag) aggregate: rank the distinct weeks, newest first.
+    everything = Window.partitionBy(F.lit(1))
+    ranked = (weekly.withColumn("_i", F.dense_rank().over(Window.orderBy(F.col("week").desc())))
+              .withColumn("_nw", F.max("_i").over(everything)))
     span = F.when(F.col("_nw") >= 8, 4).when(F.col("_nw") >= 2, 1)
-    weeks = weeks.withColumn("_side", F.when(F.col("_i") <= span, "recent")
-                             .when(F.col("_i") <= 2 * span, "prior"))
-    n_weeks = weeks.agg(F.max("_nw").alias("_nw"))
-    m = (weekly.join(F.broadcast(weeks.filter(F.col("_side").isNotNull()).select("week", "_side")), "week")
-         .join(F.broadcast(tag_tools(rules)), "tag")
+    sided = ranked.withColumn("_side", F.when(F.col("_i") <= span, "recent").when(F.col("_i") <= 2 * span, "prior"))
+    m = (sided.join(F.broadcast(tag_tools(rules)), "tag")
          .groupBy("tool").agg(F.sum(F.when(F.col("_side") == "recent", F.col("postings"))).alias("r"),
-                              F.sum(F.when(F.col("_side") == "prior", F.col("postings"))).alias("p")))
+                              F.sum(F.when(F.col("_side") == "prior", F.col("postings"))).alias("p"),
+                              F.max("_nw").alias("_nw_tool")))
     uni = (tool_universe(rules).join(m, "tool", "left").fillna(0, ["r", "p"])
-           .crossJoin(F.broadcast(n_weeks)))
-    everything = Window.partitionBy(F.lit(1))
+           .withColumn("_nw", F.max("_nw_tool").over(everything)))
 
     def share(c):
         total = F.sum(c).over(everything)
