@@ -87,5 +87,6 @@ def test_posting_streams_equal_batch(spark, tmp_path):
     got = _bag(QS.read_week_counts(spark, counts))
     assert got == _bag(QS.week_counts_batch_answer(raw, rules))
     # Week 2's newest row for posting 1 mentions python only, so spark never counts.
-    assert (dt.date(2026, 1, 5), "python", 1) in got and (dt.date(2026, 1, 12), "python", 1) in got
+    # ISO week 2026-W01 starts on Monday 2025-12-29.
+    assert (dt.date(2025, 12, 29), "python", 1) in got and (dt.date(2026, 1, 5), "python", 1) in got
     assert all(tag != "spark" for _, tag, _ in got)
