@@ -181,14 +181,16 @@ def _week_order() -> list[Column]:
 
 def latest_per_posting_week(raw: DataFrame) -> DataFrame:
     """Greatest-_ingest_ts row per (posting, week)."""
-    return keep_first(raw, POSTING_WEEK, _week_order())
+    # A posting's rows in one week are few, and exact copies are interchangeable,
+    # so the wide rows (long descriptions) are shuffled once, by the window.
+    return keep_first(raw, POSTING_WEEK, _week_order(), drop_copies=False)
 
 
 def latest_per_posting(raw: DataFrame) -> DataFrame:
     """Greatest-_ingest_ts row per posting, ties by newest week, then search term, then text."""
     order = [F.col("_ingest_ts").desc(), F.col("snapshot_week").desc(),
              F.col("matched_term").asc_nulls_last(), F.col("description").asc_nulls_first()]
-    return keep_first(raw, POSTING, order)
+    return keep_first(raw, POSTING, order, drop_copies=False)
 
 
 # ---------------------------------------------------------------- row-level queries
@@ -399,14 +401,19 @@ def cooccurrence(clean: DataFrame, k: int = 15) -> DataFrame:
     tags = F.array_sort(F.array_distinct(F.col("skills")))
     pairs = F.flatten(F.transform(tags, lambda a, i: F.transform(
         F.slice(tags, i + 2, F.greatest(F.size(tags), F.lit(1))), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    counts = (clean.select(F.explode(pairs).alias("p"))
+    # Each posting also yields one null pair, so the same aggregate counts all
+    # postings; the (at most taxonomy-squared) pair counts then carry that
+    # total through a window over the small aggregate.
+    with_total = F.concat(pairs, F.array(F.struct(F.lit(None).cast("string").alias("a"),
+                                                  F.lit(None).cast("string").alias("b"))))
+    counts = (clean.select(F.explode(with_total).alias("p"))
               .groupBy(F.col("p.a").alias("skill_a"), F.col("p.b").alias("skill_b"))
               .agg(F.count(F.lit(1)).alias("n_postings")))
-    total = clean.agg(F.count(F.lit(1)).alias("_total"))
+    total = F.max(F.when(F.col("skill_a").isNull(), F.col("n_postings"))).over(Window.partitionBy(F.lit(1)))
+    counts = counts.withColumn("_total", total).filter(F.col("skill_a").isNotNull())
     top = top_k(counts, [F.col("n_postings").desc(), F.col("skill_a"), F.col("skill_b")], k)
-    return (top.crossJoin(F.broadcast(total))
-            .select(F.col("rank").cast("int"), "skill_a", "skill_b", "n_postings",
-                    round_half_away(F.col("n_postings") * 100.0 / F.col("_total"), 1).alias("pct")))
+    return top.select(F.col("rank").cast("int"), "skill_a", "skill_b", "n_postings",
+                      round_half_away(F.col("n_postings") * 100.0 / F.col("_total"), 1).alias("pct"))
 
 
 def skill_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
