@@ -51,22 +51,52 @@ def activity_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Visits per user: a new session starts when the gap to the previous event exceeds the limit.
 
-    Written as a ``session_window`` aggregate, the same operator the
-    streaming twin uses.  The window gap is one microsecond longer than the
-    limit so that a gap of exactly the limit stays in the session.
+    Computed in two levels so that one very active user is not sessionised
+    in a single task: first per (user, day), in parallel, with a
+    ``session_window`` aggregate; then the day-level session summaries (far
+    fewer rows than events) are merged per user wherever the gap between one
+    summary's end and the next one's start is within the limit.  The result
+    equals sessionising each user's whole timeline at once.
     """
     ev = distinct_events(events).filter(F.col("ts").isNotNull())
-    return session_aggregate(ev, gap_minutes)
+    daily = session_aggregate(ev.withColumn("_day", F.to_date("ts")), gap_minutes, extra_keys=["_day"],
+                              keep_types=True)
+    return merge_sessions(daily, gap_minutes)
 
 
-def session_aggregate(ev: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+def session_aggregate(ev: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, extra_keys: list[str] | None = None,
+                      keep_types: bool = False) -> DataFrame:
+    """Session-window aggregate per user (and ``extra_keys``).
+
+    The window gap is one microsecond longer than the limit so that a gap of
+    exactly the limit stays in the session.
+    """
+    keys = ["user_id"] + list(extra_keys or [])
     win = F.session_window("ts", f"{gap_minutes} minutes 1 microsecond")
-    agg = ev.groupBy("user_id", win.alias("w")).agg(
+    agg = ev.groupBy(*keys, win.alias("w")).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(F.col("event_type") == "view").alias("n_views"),
-        F.size(F.collect_set("event_type")).cast("int").alias("n_types"))
-    return agg.select("user_id", "session_start", "session_end", "n_events", "n_views", "n_types")
+        F.collect_set("event_type").alias("types"))
+    if keep_types:
+        return agg.select("user_id", "session_start", "session_end", "n_events", "n_views", "types")
+    return agg.select("user_id", "session_start", "session_end", "n_events", "n_views",
+                      F.size("types").cast("int").alias("n_types"))
+
+
+def merge_sessions(parts: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Merge session pieces of a user that lie within the gap limit of each other."""
+    w = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    prev_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = (parts.withColumn("_prev_end", prev_end)
+              .withColumn("_new", F.col("_prev_end").isNull()
+                          | (F.col("session_start") > F.col("_prev_end") + F.expr(f"INTERVAL {gap_minutes} MINUTES"))))
+    ids = starts.withColumn("_sid", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = ids.groupBy("user_id", "_sid").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("n_events").alias("n_events"), F.sum("n_views").alias("n_views"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("types")))).cast("int").alias("n_types"))
+    return merged.select("user_id", "session_start", "session_end", "n_events", "n_views", "n_types")
 
 
 def visit_sessions_batch(spark: SparkSession, base_dir: str) -> DataFrame:
