@@ -523,3 +523,33 @@ def reconcile_feeds(a: DataFrame, b: DataFrame, max_days: int = 1) -> DataFrame:
            .join(kb.drop("_lo", "_hi"), "b_id", "full_outer"))
     return out.select("a_id", "b_id", "a_team1", "a_team2", "a_date", "b_team1", "b_team2", "b_date", "day_gap",
                       F.col("a_id").isNotNull().alias("in_a"), F.col("b_id").isNotNull().alias("in_b"))
+
+
+# Reference SQL (DuckDB) for group tables.
+GROUP_STANDINGS_SQL = """
+WITH m AS (
+  SELECT competition, group_name, team1, team2, score IS NOT NULL AS fin,
+         COALESCE(score.ft, score.et) AS g, score.ft AS ft
+  FROM fixtures WHERE group_name IS NOT NULL),
+s AS (
+  SELECT competition, group_name, team1 AS team, fin, g[1] AS gf, g[2] AS ga, ft[1] AS ftf, ft[2] AS fta FROM m
+  UNION ALL
+  SELECT competition, group_name, team2 AS team, fin, g[2] AS gf, g[1] AS ga, ft[2] AS ftf, ft[1] AS fta FROM m),
+a AS (
+  SELECT competition, group_name, team,
+         CAST(COUNT(*) FILTER (WHERE fin) AS INTEGER) AS played,
+         CAST(COUNT(*) FILTER (WHERE fin AND ftf > fta) AS INTEGER) AS won,
+         CAST(COUNT(*) FILTER (WHERE fin AND ftf = fta) AS INTEGER) AS drawn,
+         CAST(COUNT(*) FILTER (WHERE fin AND ftf < fta) AS INTEGER) AS lost,
+         CAST(COALESCE(SUM(gf) FILTER (WHERE fin), 0) AS INTEGER) AS goals_for,
+         CAST(COALESCE(SUM(ga) FILTER (WHERE fin), 0) AS INTEGER) AS goals_against
+  FROM s GROUP BY competition, group_name, team),
+b AS (SELECT *, goals_for - goals_against AS goal_diff, CAST(won * 3 + drawn AS INTEGER) AS points FROM a),
+c AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY competition, group_name
+                                    ORDER BY points DESC, goal_diff DESC, goals_for DESC, team ASC) AS INTEGER) AS position
+  FROM b)
+SELECT competition, group_name, team, position, played, won, drawn, lost, goals_for, goals_against, goal_diff,
+       points, position <= 3 AS qualified
+FROM c
+"""

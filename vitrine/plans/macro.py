@@ -276,3 +276,45 @@ def unwrap_envelopes(docs: DataFrame, text_col: str = "payload") -> DataFrame:
     failed = bad.select("kpi_id", "area", F.lit(None).cast("date").alias("data_referencia"),
                         F.lit(None).cast("double").alias("valor"))
     return rows.unionByName(failed)
+
+
+# Reference SQL (DuckDB) for the silver series.
+MACRO_SILVER_SERIES_SQL = """
+SELECT kpi_id, area, data_referencia, MIN(valor) AS value, CAST(COUNT(DISTINCT fonte) AS INTEGER) AS n_sources
+FROM indicator_points
+WHERE valor IS NOT NULL AND NOT isnan(valor)
+GROUP BY kpi_id, area, data_referencia
+"""
+
+# Reference SQL (DuckDB) for the trade balance.
+TRADE_BALANCE_SERIES_SQL = f"""
+WITH s AS ({MACRO_SILVER_SERIES_SQL})
+SELECT 'trade_balance' AS kpi_id, e.area, e.data_referencia, e.value - i.value AS value
+FROM s e JOIN s i ON e.area = i.area AND e.data_referencia = i.data_referencia
+WHERE e.kpi_id = 'exports_fob' AND i.kpi_id = 'imports_fob'
+"""
+
+# Reference SQL (DuckDB) for the 12-row payroll sum.
+PAYROLL_ROLLING_12M_SQL = f"""
+WITH s AS ({MACRO_SILVER_SERIES_SQL}),
+p AS (
+  SELECT area, data_referencia, SUM(value) OVER w AS total, COUNT(*) OVER w AS n
+  FROM s WHERE kpi_id = 'payroll_jobs'
+  WINDOW w AS (PARTITION BY area ORDER BY data_referencia ROWS BETWEEN 11 PRECEDING AND CURRENT ROW))
+SELECT 'payroll_jobs_12m' AS kpi_id, area, data_referencia, total AS value FROM p WHERE n = 12
+"""
+
+# Reference SQL (DuckDB) for the latest change per series.
+INDICATOR_LATEST_DELTA_SQL = f"""
+WITH s AS ({MACRO_SILVER_SERIES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY kpi_id, area ORDER BY data_referencia DESC) AS rn FROM s),
+t AS (
+  SELECT kpi_id, area,
+         MAX(CASE WHEN rn = 1 THEN data_referencia END) AS latest_date, MAX(CASE WHEN rn = 1 THEN value END) AS latest,
+         MAX(CASE WHEN rn = 2 THEN data_referencia END) AS previous_date, MAX(CASE WHEN rn = 2 THEN value END) AS previous
+  FROM r WHERE rn <= 2 GROUP BY kpi_id, area)
+SELECT *, latest - previous AS delta,
+       CASE WHEN previous IS NULL OR previous = 0 THEN NULL
+            ELSE ROUND((latest - previous) / previous * 100.0, 2) END AS pct
+FROM t
+"""
