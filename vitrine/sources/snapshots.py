@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 POSTING = ["source", "company_slug", "job_id"]
@@ -49,6 +49,34 @@ def next_version(spark: SparkSession, root: str) -> str:
     return os.path.join(root, f"version={(v[-1] + 1) if v else 1}")
 
 
+# ---------------------------------------------------------------- reading snapshots
+
+# Period at the end of a snapshot file or folder name: ISO week (2026_W27),
+# month (2024_01) or day (2024_01_31), before any extension.
+PERIOD_IN_NAME = r"(\d{4})[_-](W\d{2}|\d{2})(?:[_-](\d{2}))?(?:\.[A-Za-z0-9]+)*$"
+
+
+def scan_snapshots(spark: SparkSession, path: str, schema: str | None = None, period_col: str = "_period"
+                   ) -> DataFrame:
+    """Read every Parquet snapshot under ``path`` and tag rows with the period in their file name.
+
+    ``x_2026_W27.parquet`` gives ``2026-W27``, ``x_2024_01.parquet`` gives
+    ``2024-01`` and ``x_2024_01_31.parquet`` gives ``2024-01-31``.  The file
+    name (else its folder's name, for folders of part files) comes from the
+    scan's ``_metadata`` column, so no file is listed on the driver beyond
+    Spark's own planning.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    if schema:
+        reader = reader.schema(schema)
+    df = reader.parquet(path)
+    def period_of(name: Column) -> Column:
+        year, mid, day = (F.regexp_extract(name, PERIOD_IN_NAME, i) for i in (1, 2, 3))
+        return F.when(year != "", F.concat_ws("-", year, mid, F.nullif(day, F.lit(""))))
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1)
+    return df.withColumn(period_col, F.coalesce(period_of(F.col("_metadata.file_name")), period_of(folder)))
+
+
 # ---------------------------------------------------------------- weekly snapshots
 
 def write_week_snapshots(rows: DataFrame, path: str, week_col: str = "snapshot_week") -> DataFrame:
