@@ -68,3 +68,23 @@ def test_timeline_counts_goals_by_minute(spark):
     t = {(r["match_id"], r["t"]): (r["goals1"], r["goals2"])
          for r in FB.timeline(FB.normalize_matches(fixtures(spark))).collect()}
     assert t[(1, 10)] == (1, 0) and t[(1, 45)] == (2, 0) and t[(2, 90)] == (1, 1) and (3, 0) not in t
+
+
+def test_lineup_selection(spark):
+    # Made-up records, scorers and squads for the test.
+    rec = spark.createDataFrame([("C", "A", 3, 0.33, 2, 1), ("C", "B", 3, 1.0, 1, 3), ("C", "D", 1, 0.0, 1, 0)],
+                                "competition string, team string, played int, conceded_per_match double, "
+                                "clean_sheets int, goals_against int")
+    sc = spark.createDataFrame([("C", "a9", "A", 3, 1), ("C", "b8", "B", 2, 2), ("C", "a8", "A", 1, 3),
+                                ("C", "b10", "B", 1, 4)],
+                               "competition string, player string, team string, goals int, rank int")
+    sq = spark.createDataFrame([("C", "A", "a1", "GK", 1), ("C", "A", "a2", "DF", 2), ("C", "A", "a3", "DF", 3),
+                                ("C", "A", "a8", "MF", 8), ("C", "A", "a9", "FW", 9), ("C", "B", "b1", "GK", 1),
+                                ("C", "B", "b2", "DF", 2), ("C", "B", "b8", "MF", 8), ("C", "B", "b10", "MF", 10),
+                                ("C", "D", "d1", "GK", 1)],
+                               "competition string, team string, player string, position string, listed int")
+    out = {(r["role"], r["pick"]): r["player"] for r in FB.select_lineup(rec, sc, sq, strikers=2).collect()}
+    assert out[("keeper", 1)] == "a1" and out[("keeper_list", 2)] == "b1" and ("keeper_list", 3) not in out
+    assert out[("defender", 1)] == "a2" and out[("defender", 2)] == "b2"
+    assert out[("striker", 1)] == "a9" and out[("striker", 2)] == "b8"
+    assert out[("midfielder", 1)] == "a8" and out[("midfielder", 2)] == "b10"

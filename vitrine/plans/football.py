@@ -553,3 +553,45 @@ SELECT competition, group_name, team, position, played, won, drawn, lost, goals_
        points, position <= 3 AS qualified
 FROM c
 """
+
+
+# ---------------------------------------------------------------- line-up
+
+def select_lineup(records_df: DataFrame, scorers_df: DataFrame, squads: DataFrame, min_played: int = 2,
+                  defenders: int = 4, strikers: int = 3, midfielders: int = 3, keepers_listed: int = 5) -> DataFrame:
+    """A tournament team per competition from team records, scorers and squads.
+
+    ``squads`` has (competition, team, player, position, listed) with
+    position GK, DF, MF or FW and ``listed`` the squad order.  Teams with at
+    least ``min_played`` games are ranked as defences (conceded per match,
+    then more clean sheets, fewer goals against, name).  The keeper is the
+    first-listed GK of the best defence, with the first-listed GKs of the top
+    ``keepers_listed`` defences as the keeper list; defenders are the
+    first-listed DF of each of the next best defences in order; strikers are
+    the top scorers; midfielders are the best-scoring MF players not already
+    picked, each by their own squad position.  Every pick is a row ranked
+    inside its role; all groups are one competition's teams or players.
+    """
+    defences = records_df.filter(F.col("played") >= min_played).withColumn("_d", F.row_number().over(
+        Window.partitionBy("competition").orderBy(F.col("conceded_per_match").asc(), F.col("clean_sheets").desc(),
+                                                  F.col("goals_against").asc(), F.col("team").asc())))
+    first_listed = squads.withColumn("_f", F.row_number().over(
+        Window.partitionBy("competition", "team", "position").orderBy("listed", "player"))).filter(F.col("_f") == 1)
+    gk = (defences.join(first_listed.filter(F.col("position") == "GK"), ["competition", "team"])
+          .filter(F.col("_d") <= keepers_listed)
+          .select("competition", F.lit("keeper_list").alias("role"), F.col("_d").alias("pick"), "player", "team"))
+    keeper = gk.filter(F.col("pick") == F.lit(1)).withColumn("role", F.lit("keeper"))
+    dfs = defences.join(first_listed.filter(F.col("position") == "DF"), ["competition", "team"])
+    dfs = dfs.withColumn("pick", F.row_number().over(Window.partitionBy("competition").orderBy("_d"))).filter(
+        F.col("pick") <= defenders).select("competition", F.lit("defender").alias("role"), "pick", "player", "team")
+    fw = scorers_df.filter((F.col("goals") > 0) & (F.col("rank") <= strikers)).select(
+        "competition", F.lit("striker").alias("role"), F.col("rank").alias("pick"), "player", "team")
+    with_pos = scorers_df.filter(F.col("goals") > 0).join(
+        squads.select("competition", "team", "player", "position"), ["competition", "team", "player"])
+    taken = fw.select("competition", "team", "player")
+    mf = (with_pos.filter(F.col("position") == "MF").join(taken, ["competition", "team", "player"], "left_anti")
+          .withColumn("pick", F.row_number().over(Window.partitionBy("competition").orderBy("rank")))
+          .filter(F.col("pick") <= midfielders)
+          .select("competition", F.lit("midfielder").alias("role"), "pick", "player", "team"))
+    out = keeper.unionByName(gk).unionByName(dfs).unionByName(fw).unionByName(mf)
+    return out.withColumn("pick", F.col("pick").cast("int"))
