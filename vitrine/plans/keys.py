@@ -50,9 +50,13 @@ def ranking_growth(stock: DataFrame, as_of: str = "2026-08", lookback: int = 4,
               .filter(F.col("now").isNotNull())
               .withColumn("prior", F.date_format(
                   F.add_months(F.to_date(F.concat(F.col("now"), F.lit("-01"))), -months), "yyyy-MM")))
-    both = stock.join(F.broadcast(chosen),
-                      (stock["_snapshot"] == chosen["now"]) | (stock["_snapshot"] == chosen["prior"]))
-    is_now = F.col("_snapshot") == F.col("now")
+    # Two rows, (now, True) and (prior, False): an equi-join on the snapshot
+    # label, so the scan side is matched by hash against a tiny table.
+    periods = chosen.select(F.inline(F.array(
+        F.struct(F.col("now").alias("_snap"), F.lit(True).alias("_is_now")),
+        F.struct(F.col("prior").alias("_snap"), F.lit(False).alias("_is_now")))))
+    both = stock.join(F.broadcast(periods), stock["_snapshot"] == periods["_snap"])
+    is_now = F.col("_is_now")
     per = (both.groupBy("ISPB").agg(
         F.sum(F.when(is_now, F.col("qtdChaves"))).alias("keys_now"),
         F.sum(F.when(~is_now, F.col("qtdChaves"))).alias("keys_prior"),
