@@ -640,3 +640,79 @@ SELECT uf, total,
        lg IS NULL AS no_sample
 FROM s
 """
+
+
+# Reference SQL (DuckDB) for the clean registry: latest registration per
+# protocol, locale numbers, dd/mm/yyyy dates and range rules.
+POLL_REGISTRY_CLEAN_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM poll_registry),
+r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY protocolo
+    ORDER BY CASE WHEN regexp_full_match(trim(dt_registro), '\d{1,2}/\d{1,2}/\d{4}')
+                  THEN CAST(try_strptime(trim(dt_registro), '%d/%m/%Y') AS DATE) END DESC NULLS LAST,
+             qt_entrevistado ASC NULLS LAST, dt_divulgacao ASC NULLS LAST, vr_pesquisa ASC NULLS LAST,
+             empresa ASC NULLS LAST, uf ASC NULLS LAST, cargo ASC NULLS LAST, propria ASC NULLS LAST,
+             cnpj_empresa ASC NULLS LAST, nr_ano ASC NULLS LAST) AS rn
+  FROM d),
+k AS (
+  SELECT *,
+    replace(replace(trim(qt_entrevistado), '.', ''), ',', '.') AS s_txt,
+    replace(replace(trim(vr_pesquisa), '.', ''), ',', '.') AS c_txt
+  FROM r WHERE rn = 1),
+v AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(s_txt, '[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(s_txt AS DOUBLE) END AS s,
+    CASE WHEN regexp_full_match(c_txt, '[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(c_txt AS DOUBLE) END AS c
+  FROM k)
+SELECT trim(protocolo) AS protocolo, trim(uf) AS uf, upper(trim(empresa)) AS firm, trim(cargo) AS cargo,
+       CASE WHEN regexp_full_match(trim(dt_divulgacao), '\d{1,2}/\d{1,2}/\d{4}')
+            THEN CAST(try_strptime(trim(dt_divulgacao), '%d/%m/%Y') AS DATE) END AS published,
+       CASE WHEN s >= 1 THEN s END AS sample, CASE WHEN c >= 0 THEN c END AS cost,
+       COALESCE(upper(trim(propria)) = 'S', false) AS self_funded,
+       CASE WHEN trim(uf) = 'BR' OR lower(trim(cargo)) = 'presidente' THEN 'presidential' ELSE 'state' END AS level
+FROM v
+"""
+
+# Reference SQL (DuckDB) for polls per publication month and level.
+POLLS_PER_MONTH_SQL = f"""
+WITH c AS ({POLL_REGISTRY_CLEAN_SQL}),
+l AS (SELECT published, level FROM c WHERE published IS NOT NULL
+      UNION ALL SELECT published, 'all' FROM c WHERE published IS NOT NULL)
+SELECT strftime(published, '%Y-%m') AS month, level, CAST(COUNT(*) AS BIGINT) AS n FROM l GROUP BY 1, 2
+"""
+
+# Reference SQL (DuckDB) for the twelve busiest firms.
+TOP_POLLSTERS_SQL = f"""
+WITH c AS ({POLL_REGISTRY_CLEAN_SQL}),
+f AS (SELECT firm, CAST(COUNT(*) AS BIGINT) AS n,
+             CAST(SUM(CAST(COALESCE(cost, 0) AS DECIMAL(22, 2))) AS DOUBLE) AS spend FROM c GROUP BY firm),
+r AS (SELECT *, row_number() OVER (ORDER BY n DESC, firm ASC NULLS LAST) AS rank FROM f)
+SELECT CAST(rank AS INTEGER) AS rank, firm, n, ROUND(spend, 2) AS spend FROM r WHERE rank <= 12
+"""
+
+# Reference SQL (DuckDB) for firm concentration per level.
+POLLSTER_CONCENTRATION_SQL = f"""
+WITH c AS ({POLL_REGISTRY_CLEAN_SQL}),
+l AS (SELECT firm, level FROM c UNION ALL SELECT firm, 'all' FROM c),
+f AS (SELECT level, firm, COUNT(*) AS k FROM l GROUP BY level, firm),
+r AS (SELECT *, row_number() OVER (PARTITION BY level ORDER BY k DESC, firm ASC NULLS LAST) AS pos FROM f),
+a AS (SELECT level, SUM(k) AS n, COUNT(*) AS n_firms, MAX(k) AS top1, SUM(k) FILTER (WHERE pos <= 5) AS top5,
+             SUM(k * k) AS sq FROM r GROUP BY level)
+SELECT level, CAST(n AS BIGINT) AS n, CAST(n_firms AS BIGINT) AS n_firms,
+       ROUND(top1 / CAST(n AS DOUBLE) * 100.0, 1) AS top1_pct, ROUND(top5 / CAST(n AS DOUBLE) * 100.0, 1) AS top5_pct,
+       CAST(ROUND(sq / (CAST(n AS DOUBLE) * CAST(n AS DOUBLE)) * 10000.0, 0) AS BIGINT) AS hhi
+FROM a
+"""
+
+# Reference SQL (DuckDB) for the five busiest firms per state.
+POLLSTERS_PER_STATE_SQL = f"""
+WITH c AS ({POLL_REGISTRY_CLEAN_SQL}),
+s AS (SELECT * FROM c WHERE uf <> 'BR'),
+st AS (SELECT uf, CAST(COUNT(*) AS BIGINT) AS n_state, CAST(floor(median(sample)) AS BIGINT) AS median_sample
+       FROM s GROUP BY uf),
+f AS (SELECT uf, firm, CAST(COUNT(*) AS BIGINT) AS n FROM s GROUP BY uf, firm),
+r AS (SELECT *, row_number() OVER (PARTITION BY uf ORDER BY n DESC, firm ASC NULLS LAST) AS position FROM f)
+SELECT r.uf, CAST(r.position AS INTEGER) AS position, r.firm, r.n, st.n_state, st.median_sample
+FROM r JOIN st ON r.uf = st.uf WHERE r.position <= 5
+"""
