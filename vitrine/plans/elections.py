@@ -716,3 +716,16 @@ r AS (SELECT *, row_number() OVER (PARTITION BY uf ORDER BY n DESC, firm ASC NUL
 SELECT r.uf, CAST(r.position AS INTEGER) AS position, r.firm, r.n, st.n_state, st.median_sample
 FROM r JOIN st ON r.uf = st.uf WHERE r.position <= 5
 """
+
+
+# Reference SQL (DuckDB) for polls per million voters.
+POLLS_PER_MILLION_VOTERS_SQL = f"""
+WITH c AS ({POLL_REGISTRY_CLEAN_SQL}),
+p AS (SELECT uf, CAST(COUNT(*) AS BIGINT) AS polls FROM c WHERE uf <> 'BR' GROUP BY uf),
+v AS (SELECT uf, CAST(SUM(COALESCE(qt_eleitores, 0)) AS BIGINT) AS voters FROM voter_roll
+      WHERE uf NOT IN ('ZZ', 'VT') GROUP BY uf HAVING SUM(COALESCE(qt_eleitores, 0)) > 0),
+j AS (SELECT p.uf, polls, voters, ROUND(polls / CAST(voters AS DOUBLE) * 1e6, 2) AS per_million
+      FROM p JOIN v ON p.uf = v.uf),
+r AS (SELECT *, row_number() OVER (ORDER BY per_million DESC, uf ASC) AS rank FROM j)
+SELECT CAST(rank AS INTEGER) AS rank, uf, polls, voters, per_million FROM r WHERE rank <= 14
+"""

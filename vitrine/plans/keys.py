@@ -135,3 +135,12 @@ SELECT Data, ISPB, trim(Nome) AS Nome, TipoChave, NaturezaUsuario, Segmento, qtd
 FROM key_stock
 GROUP BY Data, ISPB, trim(Nome), TipoChave, NaturezaUsuario, Segmento, qtdChaves, _snapshot
 """
+
+
+# Reference SQL (DuckDB) for the newest non-empty snapshot in the lookback.
+KEY_STOCK_LATEST_SNAPSHOT_SQL = """
+WITH r AS (SELECT * FROM key_stock WHERE _snapshot >= '2026-05' AND _snapshot <= '2026-08'),
+c AS (SELECT MAX(_snapshot) AS snapshot FROM r)
+SELECT c.snapshot, Data, ISPB, Nome, TipoChave, NaturezaUsuario, Segmento, qtdChaves
+FROM r JOIN c ON r._snapshot = c.snapshot
+"""

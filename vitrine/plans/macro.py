@@ -318,3 +318,16 @@ SELECT *, latest - previous AS delta,
             ELSE ROUND((latest - previous) / previous * 100.0, 2) END AS pct
 FROM t
 """
+
+
+# Reference SQL (DuckDB) for series freshness on the reporting day.
+INDICATOR_FRESHNESS_SQL = """
+SELECT kpi_id, area,
+       MAX(data_referencia) FILTER (WHERE valor IS NOT NULL AND NOT isnan(valor)) AS newest_date,
+       CAST(DATE '2026-08-31' - MAX(data_referencia) FILTER (WHERE valor IS NOT NULL AND NOT isnan(valor))
+            AS INTEGER) AS age_days,
+       COALESCE(DATE '2026-08-31' - MAX(data_referencia) FILTER (WHERE valor IS NOT NULL AND NOT isnan(valor))
+                > 45, true) AS stale,
+       MAX(_ingest_ts) AS last_ingest
+FROM indicator_points GROUP BY kpi_id, area
+"""
