@@ -239,9 +239,14 @@ def deflate(silver: DataFrame, first_month: str = "2019-01", last_month: str = "
     cpi = silver.filter((F.col("kpi_id") == kpi)
                         & (F.col("data_referencia") >= F.lit(start))
                         & (F.col("data_referencia") <= F.last_day(F.lit(end_first))))
-    agg = cpi.groupBy("area").agg(
-        F.count(F.lit(1)).cast("int").alias("n_months"),
-        F.product(F.lit(1.0) + F.col("value") / 100.0).alias("factor"))
+    # The factors are multiplied in date order (a fold over the area's sorted
+    # months, at most one per month of the range), so the product does not
+    # depend on the order in which tasks meet the rows.
+    months = cpi.groupBy("area").agg(F.array_sort(F.collect_list(
+        F.struct(F.col("data_referencia").alias("d"), F.col("value").alias("v")))).alias("_m"))
+    agg = months.select(
+        "area", F.size("_m").cast("int").alias("n_months"),
+        F.aggregate("_m", F.lit(1.0), lambda acc, m: acc * (F.lit(1.0) + m["v"] / 100.0)).alias("factor"))
     corrected = F.lit(base) * F.col("factor")
     return agg.select(
         "area", "n_months", "factor",
@@ -331,3 +336,20 @@ SELECT kpi_id, area,
        MAX(_ingest_ts) AS last_ingest
 FROM indicator_points GROUP BY kpi_id, area
 """
+
+
+# Reference SQL (DuckDB) for the inflation deflator, factors multiplied in date order.
+INFLATION_DEFLATOR_SQL = f"""
+WITH s AS ({MACRO_SILVER_SERIES_SQL}),
+c AS (
+  SELECT area, CAST(COUNT(*) AS INTEGER) AS n_months,
+         list_reduce(list(1.0 + value / 100.0 ORDER BY data_referencia), lambda a, b: a * b) AS factor
+  FROM s
+  WHERE kpi_id = 'cpi_month' AND data_referencia >= DATE '2019-01-01' AND data_referencia <= DATE '2026-07-31'
+  GROUP BY area)
+SELECT area, n_months, factor, ROUND((factor - 1) * 100.0, 1) AS accumulated_pct,
+       ROUND(1.7e9 * factor, 0) AS corrected_base, ROUND(4.9e9 / 1.7e9, 1) AS nominal_multiple,
+       ROUND(4.9e9 / (1.7e9 * factor), 1) AS real_multiple,
+       ROUND((4.9e9 / (1.7e9 * factor) - 1) * 100.0, 0) AS pct_above_inflation
+FROM c
+"""
