@@ -78,3 +78,26 @@ def share_of_total(df: DataFrame, measure: str, keys: Sequence[str] = (), digits
     w = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     total = F.sum(F.col(measure)).over(w)
     return df.withColumn(out, F.round(F.try_divide(F.col(measure) * F.lit(100.0), total.cast("double")), digits))
+
+
+def union_sources(frames: Sequence[DataFrame | None]) -> DataFrame:
+    """Bag union of the sources that exist, aligned by column name.
+
+    Missing columns are added as nulls on either side.  Raises when no
+    source exists, so a run with nothing landed fails loudly instead of
+    publishing an empty table.
+    """
+    present = [f for f in frames if f is not None]
+    if not present:
+        raise ValueError("no source exists")
+    out = present[0]
+    for f in present[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def wide_to_long(df: DataFrame, keys: Sequence[str], measures: Sequence[str], id_col: str = "series_id",
+                 value_col: str = "value") -> DataFrame:
+    """Wide measures become ``(keys, series_id, value)`` rows; null values are dropped."""
+    long = df.unpivot(list(keys), list(measures), id_col, value_col)
+    return long.filter(F.col(value_col).isNotNull())

@@ -187,12 +187,19 @@ def indicator_history_5y(spark: SparkSession, base_dir: str) -> DataFrame:
     return history(macro_silver_series(spark, base_dir))
 
 
-def write_history_json(hist: DataFrame, path: str) -> None:
-    """Write the history as JSON lines, one series per line, nulls written out."""
-    doc = hist.select(F.to_json(F.struct(
-        F.concat_ws(":", "kpi_id", "area").alias("series"), "points"),
-        {"ignoreNullFields": "false"}).alias("value"))
-    doc.write.mode("overwrite").text(path)
+def write_history_json(hist: DataFrame, path: str, generated_at: str) -> None:
+    """Write the history as one JSON document: generation time and series id → date-ordered points.
+
+    The document is the dashboard's single file, so it is built by a
+    one-row aggregate; its size is bounded by the number of series times the
+    points in five years, not by the raw table.  Nulls are written out.
+    """
+    entries = hist.select(F.struct(F.concat_ws(":", "kpi_id", "area").alias("key"), F.col("points").alias("value"))
+                          .alias("e"))
+    doc = entries.agg(F.map_from_entries(F.array_sort(F.collect_list("e"))).alias("series")).select(
+        F.to_json(F.struct(F.lit(generated_at).alias("generated_at"), "series"),
+                  {"ignoreNullFields": "false"}).alias("value"))
+    doc.coalesce(1).write.mode("overwrite").text(path)
 
 
 def downsample(silver: DataFrame, n_max: int = 48) -> DataFrame:
