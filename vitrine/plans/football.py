@@ -595,3 +595,97 @@ def select_lineup(records_df: DataFrame, scorers_df: DataFrame, squads: DataFram
           .select("competition", F.lit("midfielder").alias("role"), "pick", "player", "team"))
     out = keeper.unionByName(gk).unionByName(dfs).unionByName(fw).unionByName(mf)
     return out.withColumn("pick", F.col("pick").cast("int"))
+
+
+# Reference SQL (DuckDB) pieces: the two minute readings of a goal-list element.
+_MINUTE_ADDED_SQL = (
+    "CASE WHEN regexp_full_match(trim({m}), '(\\d+)\\s*\\+\\s*(\\d+)') "
+    "THEN CAST(regexp_extract(trim({m}), '^(\\d+)', 1) AS INTEGER) + CAST(regexp_extract(trim({m}), '(\\d+)$', 1) AS INTEGER) "
+    "WHEN regexp_full_match(trim({m}), '\\d+') THEN CAST(trim({m}) AS INTEGER) END")
+_MINUTE_BASE_SQL = (
+    "CASE WHEN {m} IS NULL OR trim({m}) = '' THEN 0 "
+    "WHEN regexp_full_match(trim({m}), '(\\d+)\\s*\\+\\s*(\\d+)') THEN CAST(regexp_extract(trim({m}), '^(\\d+)', 1) AS INTEGER) "
+    "WHEN regexp_full_match(trim({m}), '\\d+') THEN CAST(trim({m}) AS INTEGER) ELSE 90 END")
+
+# Reference SQL (DuckDB) for normalised match rows.
+MATCH_NORMALIZE_SQL = r"""
+WITH f AS (
+  SELECT *, COALESCE(
+    CASE WHEN regexp_full_match(trim(date), '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(trim(date) AS DATE) END,
+    CAST(try_strptime(regexp_replace(regexp_extract(trim(date), '^[A-Za-z]{3}\s+([A-Za-z]{3}\s+\d{1,2}\s+\d{4})$', 1),
+                                     '\s+', ' ', 'g'), '%b %d %Y') AS DATE)) AS match_date
+  FROM fixtures)
+SELECT match_id, competition, num, round, match_date,
+  CASE WHEN score IS NOT NULL THEN 'finished' WHEN match_date = DATE '2026-08-31' THEN 'today' ELSE 'scheduled' END
+    AS status,
+  COALESCE(regexp_matches(team1, '^[WL]\d+$|^[12][A-Z]$'), false)
+    OR COALESCE(regexp_matches(team2, '^[WL]\d+$|^[12][A-Z]$'), false) AS placeholder,
+  team1, team2,
+  COALESCE(score.ft, score.et)[1] AS goals1, COALESCE(score.ft, score.et)[2] AS goals2,
+  CASE WHEN score IS NOT NULL AND group_name IS NULL THEN COALESCE(
+    CASE WHEN score.ft[1] > score.ft[2] THEN team1 WHEN score.ft[2] > score.ft[1] THEN team2 END,
+    CASE WHEN score.et[1] > score.et[2] THEN team1 WHEN score.et[2] > score.et[1] THEN team2 END,
+    CASE WHEN score.p[1] > score.p[2] THEN team1 WHEN score.p[2] > score.p[1] THEN team2 END,
+    team1) END AS winner,
+  COALESCE(score.et IS NOT NULL, false) AS went_extra, COALESCE(score.p IS NOT NULL, false) AS shootout
+FROM f
+"""
+
+# Reference SQL (DuckDB) for goals per competition, halves and fifteen-minute bins.
+SCORING_SUMMARY_SQL = f"""
+WITH m AS (SELECT * FROM fixtures WHERE score IS NOT NULL),
+t AS (SELECT competition, CAST(COUNT(*) AS INTEGER) AS matches,
+             CAST(COALESCE(SUM(COALESCE(score.ft, score.et)[1] + COALESCE(score.ft, score.et)[2]), 0) AS INTEGER)
+               AS goals
+      FROM m GROUP BY competition),
+g AS (SELECT competition, unnest(goals1) AS g FROM m UNION ALL SELECT competition, unnest(goals2) AS g FROM m),
+gm AS (SELECT competition, {_MINUTE_ADDED_SQL.format(m="g.minute")} AS minute
+       FROM g WHERE NOT COALESCE(g.owngoal, false)),
+b AS (SELECT competition, minute, LEAST(floor(LEAST(GREATEST(minute, 0), 120) / 15), 8) AS bin
+      FROM gm WHERE minute IS NOT NULL),
+s AS (SELECT competition,
+             COUNT(*) FILTER (WHERE minute <= 45) AS first_half,
+             COUNT(*) FILTER (WHERE minute BETWEEN 46 AND 90) AS second_half,
+             COUNT(*) FILTER (WHERE minute > 90) AS extra,
+             {", ".join(f"COUNT(*) FILTER (WHERE bin = {i}) AS bin_{i}" for i in range(9))}
+      FROM b GROUP BY competition)
+SELECT t.competition, matches, goals, ROUND(goals / CAST(matches AS DOUBLE), 2) AS mean,
+       {", ".join(f"CAST(COALESCE(s.{c}, 0) AS INTEGER) AS {c}" for c in
+                  ["first_half", "second_half", "extra"] + [f"bin_{i}" for i in range(9)])}
+FROM t LEFT JOIN s ON s.competition = t.competition
+"""
+
+# Reference SQL (DuckDB) for the scorer table.
+TOP_SCORERS_SQL = f"""
+WITH m AS (SELECT * FROM fixtures WHERE score IS NOT NULL),
+g AS (SELECT competition, team1 AS listed, team2 AS other, unnest(goals1) AS g FROM m
+      UNION ALL SELECT competition, team2 AS listed, team1 AS other, unnest(goals2) AS g FROM m),
+r AS (SELECT competition, g.name AS player,
+             CASE WHEN COALESCE(g.owngoal, false) THEN other ELSE listed END AS team,
+             COALESCE(g.owngoal, false) AS own, COALESCE(g.penalty, false) AS pen,
+             {_MINUTE_ADDED_SQL.format(m="g.minute")} AS minute
+      FROM g),
+a AS (SELECT competition, player, team,
+             CAST(COUNT(*) FILTER (WHERE NOT own) AS INTEGER) AS goals,
+             CAST(COUNT(*) FILTER (WHERE NOT own AND pen) AS INTEGER) AS penalties,
+             CAST(COUNT(*) FILTER (WHERE own) AS INTEGER) AS own_goals,
+             CAST(COALESCE(MAX(minute) FILTER (WHERE NOT own), 999) AS INTEGER) AS latest_minute
+      FROM r GROUP BY competition, player, team)
+SELECT *, CAST(row_number() OVER (PARTITION BY competition ORDER BY goals DESC, penalties ASC, latest_minute ASC,
+                                  player ASC NULLS LAST, team ASC NULLS LAST) AS INTEGER) AS rank
+FROM a
+"""
+
+# Reference SQL (DuckDB) for the five-minute score timeline.
+GOAL_TIMELINE_SQL = f"""
+WITH m AS (SELECT match_id, goals1, goals2 FROM fixtures
+           WHERE score IS NOT NULL AND COALESCE(len(goals1), 0) + COALESCE(len(goals2), 0) > 0),
+g AS (SELECT match_id, 1 AS side, unnest(goals1) AS g FROM m UNION ALL SELECT match_id, 2 AS side, unnest(goals2) AS g FROM m),
+b AS (SELECT match_id, side, {_MINUTE_BASE_SQL.format(m="g.minute")} AS mb FROM g),
+t AS (SELECT unnest(range(0, 91, 5)) AS t)
+SELECT m.match_id, CAST(t.t AS INTEGER) AS t,
+       CAST(COUNT(b.side) FILTER (WHERE b.side = 1 AND b.mb <= t.t) AS INTEGER) AS goals1,
+       CAST(COUNT(b.side) FILTER (WHERE b.side = 2 AND b.mb <= t.t) AS INTEGER) AS goals2
+FROM m CROSS JOIN t LEFT JOIN b ON b.match_id = m.match_id
+GROUP BY m.match_id, t.t
+"""
