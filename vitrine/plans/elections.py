@@ -729,3 +729,25 @@ j AS (SELECT p.uf, polls, voters, ROUND(polls / CAST(voters AS DOUBLE) * 1e6, 2)
 r AS (SELECT *, row_number() OVER (ORDER BY per_million DESC, uf ASC) AS rank FROM j)
 SELECT CAST(rank AS INTEGER) AS rank, uf, polls, voters, per_million FROM r WHERE rank <= 14
 """
+
+
+# Reference SQL (DuckDB) for the electorate profile.
+VOTER_PROFILE_SQL = """
+WITH v AS (SELECT *, COALESCE(qt_eleitores, 0) AS q FROM voter_roll),
+d AS (
+  SELECT 'genero' AS dimension, genero AS label, q FROM v
+  UNION ALL SELECT 'grau_instrucao', grau_instrucao, q FROM v
+  UNION ALL SELECT 'cor_raca', cor_raca, q FROM v
+  UNION ALL SELECT 'obrigatoriedade', obrigatoriedade, q FROM v
+  UNION ALL SELECT 'uf', uf, q FROM v WHERE uf NOT IN ('ZZ', 'VT')),
+a AS (SELECT dimension, label, SUM(q) AS n FROM d GROUP BY dimension, label),
+t AS (SELECT SUM(q) AS total, SUM(CASE WHEN uf = 'ZZ' THEN q ELSE 0 END) AS abroad,
+             SUM(COALESCE(qt_biometria, 0)) AS biometric, SUM(COALESCE(qt_deficiencia, 0)) AS disabled FROM v)
+SELECT dimension, label, CAST(n AS BIGINT) AS n,
+       ROUND(n * 100.0 / CAST(SUM(n) OVER (PARTITION BY dimension) AS DOUBLE), 1) AS pct
+FROM a
+UNION ALL
+SELECT 'summary', x.label, CAST(x.n AS BIGINT), ROUND(x.n * 100.0 / CAST(t.total AS DOUBLE), 1)
+FROM t, (SELECT 'total' AS label, total AS n FROM t UNION ALL SELECT 'abroad', abroad FROM t
+         UNION ALL SELECT 'biometric', biometric FROM t UNION ALL SELECT 'disabled', disabled FROM t) x
+"""

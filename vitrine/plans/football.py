@@ -689,3 +689,24 @@ SELECT m.match_id, CAST(t.t AS INTEGER) AS t,
 FROM m CROSS JOIN t LEFT JOIN b ON b.match_id = m.match_id
 GROUP BY m.match_id, t.t
 """
+
+
+# Reference SQL (DuckDB) for progress per phase.
+STAGE_PROGRESS_SQL = f"""
+WITH m AS ({MATCH_NORMALIZE_SQL}),
+p AS (SELECT *, CASE WHEN starts_with(trim(round), 'Matchday') THEN 'group'
+                     WHEN trim(round) IN ('Quarter-final', 'Semi-final', 'Match for third place', 'Final')
+                     THEN trim(round) END AS phase FROM m),
+a AS (SELECT competition, phase, CAST(COUNT(*) AS INTEGER) AS total,
+             CAST(COUNT(*) FILTER (WHERE status = 'finished') AS INTEGER) AS finished,
+             arg_min(match_id, (match_date IS NULL, match_date, num, match_id)) FILTER (WHERE status <> 'finished')
+               AS next_id,
+             list_position(['group', 'Quarter-final', 'Semi-final', 'Match for third place', 'Final'], phase) AS ord
+      FROM p WHERE phase IS NOT NULL GROUP BY competition, phase),
+b AS (SELECT *, total - finished AS scheduled,
+             MIN(CASE WHEN total - finished > 0 THEN ord END) OVER (PARTITION BY competition) AS first_open FROM a)
+SELECT competition, phase, total, finished, scheduled, ROUND(finished / CAST(total AS DOUBLE) * 100.0, 1) AS pct,
+       COALESCE(ord = first_open, false) AS current,
+       CASE WHEN COALESCE(ord = first_open, false) THEN next_id END AS next_match_id
+FROM b
+"""

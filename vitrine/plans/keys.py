@@ -144,3 +144,28 @@ c AS (SELECT MAX(_snapshot) AS snapshot FROM r)
 SELECT c.snapshot, Data, ISPB, Nome, TipoChave, NaturezaUsuario, Segmento, qtdChaves
 FROM r JOIN c ON r._snapshot = c.snapshot
 """
+
+
+# Reference SQL (DuckDB) for the latest stock broken down by dimension.
+KEY_STOCK_BREAKDOWN_SQL = f"""
+WITH l AS ({KEY_STOCK_LATEST_SNAPSHOT_SQL}),
+s AS (
+  SELECT 'tipo' AS dimension, COALESCE(trim(TipoChave), '—') AS value, ISPB, COALESCE(qtdChaves, 0) AS q FROM l
+  UNION ALL SELECT 'natureza', COALESCE(trim(NaturezaUsuario), '—'), ISPB, COALESCE(qtdChaves, 0) FROM l
+  UNION ALL SELECT 'segmento', COALESCE(trim(Segmento), '—'), ISPB, COALESCE(qtdChaves, 0) FROM l),
+a AS (SELECT dimension, value, CAST(SUM(q) AS BIGINT) AS keys, CAST(COUNT(*) AS BIGINT) AS n_rows,
+             CAST(COUNT(DISTINCT ISPB) AS BIGINT) AS n_institutions FROM s GROUP BY dimension, value)
+SELECT dimension, value, keys,
+       ROUND(keys * 100.0 / CAST(SUM(keys) OVER (PARTITION BY dimension) AS DOUBLE), 1) AS pct, n_rows, n_institutions
+FROM a
+"""
+
+# Reference SQL (DuckDB) for snapshot purity.
+KEY_SNAPSHOT_PURITY_SQL = """
+WITH k AS (SELECT _snapshot, strftime(Data, '%Y-%m') AS ym FROM key_stock)
+SELECT _snapshot AS snapshot, CAST(COUNT(*) AS BIGINT) AS n_rows,
+       CAST(COUNT(*) FILTER (WHERE ym <> _snapshot) AS BIGINT) AS n_foreign,
+       COALESCE(list_sort(list_distinct(list(ym) FILTER (WHERE ym <> _snapshot))), []) AS foreign_months,
+       COUNT(*) FILTER (WHERE ym <> _snapshot) = 0 AS pure
+FROM k GROUP BY _snapshot
+"""
