@@ -26,6 +26,7 @@ import json
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,17 +46,24 @@ _GAP_US = SESSION_GAP_MINUTES * 60 * 1_000_000
 
 
 def _chunk_sessions(pdf: pd.DataFrame) -> list[dict]:
-    """Sessions of one chunk of a user's events, as interval records (times in microseconds)."""
-    pdf = pdf.sort_values("ts", kind="mergesort")
-    us = pdf["ts"].astype("datetime64[us]").astype("int64")
-    new = us.diff().fillna(_GAP_US + 1) > _GAP_US
-    sid = new.cumsum()
-    out = []
-    for _, g in pdf.assign(_us=us.values, _sid=sid.values).groupby("_sid", sort=True):
-        out.append({"start": int(g["_us"].iloc[0]), "end": int(g["_us"].iloc[-1]),
-                    "n": int(len(g)), "views": int((g["event_type"] == "view").sum()),
-                    "types": sorted({t for t in g["event_type"] if t is not None})})
-    return out
+    """Sessions of one chunk of a user's events, as interval records (times in microseconds).
+
+    Vectorised: sort once, flag gaps over the limit, and reduce each run of
+    events with ``reduceat``; only the per-session type sets are built in
+    Python, one small set per session.
+    """
+    ts_all = pdf["ts"].astype("datetime64[us]").astype("int64").to_numpy()
+    order = np.argsort(ts_all, kind="stable")
+    ts = ts_all[order]
+    types = pdf["event_type"].to_numpy(dtype=object)[order]
+    new = np.ones(len(ts), dtype=bool)
+    new[1:] = np.diff(ts) > _GAP_US
+    first = np.flatnonzero(new)
+    stop = np.append(first[1:], len(ts))
+    views = np.add.reduceat((types == "view").astype(np.int64), first)
+    return [{"start": int(ts[a]), "end": int(ts[b - 1]), "n": int(b - a), "views": int(v),
+             "types": sorted({t for t in types[a:b] if t is not None})}
+            for a, b, v in zip(first.tolist(), stop.tolist(), views.tolist())]
 
 
 def merge_intervals(sessions: list[dict]) -> list[dict]:
