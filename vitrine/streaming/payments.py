@@ -52,7 +52,9 @@ def append_unseen(batch: DataFrame, batch_id: int, table: str) -> None:
     if _exists(spark, table):
         stored = spark.read.parquet(table).filter(F.col("batch") < batch_id).select(*KEYS, "month")
         rows = rows.join(stored, KEYS + ["month"], "left_anti")
-    (rows.withColumn("batch", F.lit(batch_id))
+    # One file per month and batch: a month holds at most one row per
+    # institution and day, so no month partition grows beyond that.
+    (rows.withColumn("batch", F.lit(batch_id)).repartition("month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month", "batch").parquet(table))
 
