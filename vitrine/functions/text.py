@@ -8,6 +8,7 @@ Unicode word boundaries, so ``SÊNIOR`` matches ``sênior``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -100,9 +101,22 @@ def ci_pattern(text: Column, pattern: str, lowered: bool = False) -> tuple[Colum
     return text, CI + pattern
 
 
+# A pattern that is one literal phrase, optionally between word boundaries.
+_LITERAL_WORD = re.compile(r"(\\b)?([a-z0-9 ]+)(\\b)?")
+
+
 def ci_rlike(text: Column, pattern: str, lowered: bool = False) -> Column:
-    """Case-insensitive regular-expression search (Unicode aware)."""
+    """Case-insensitive regular-expression search (Unicode aware).
+
+    A lower-case pattern that is a literal phrase between optional word
+    boundaries (``\\bpython\\b``) is first tested with a plain substring
+    search, and the regular expression runs only on texts that contain the
+    phrase; the answer is the same, and most texts skip the regex.
+    """
     t, p = ci_pattern(text, pattern, lowered)
+    m = _LITERAL_WORD.fullmatch(pattern)
+    if m and pattern == pattern.lower():
+        return t.contains(m.group(2)) & t.rlike(p)
     return t.rlike(p)
 
 
