@@ -360,3 +360,23 @@ SELECT area, n_months, factor, ROUND((factor - 1) * 100.0, 1) AS accumulated_pct
        ROUND((4.9e9 / (1.7e9 * factor) - 1) * 100.0, 0) AS pct_above_inflation
 FROM c
 """
+
+
+# Reference SQL (DuckDB) for status against target and trend of the last change.
+INDICATOR_STATUS_TREND_SQL = f"""
+WITH d AS ({INDICATOR_LATEST_DELTA_SQL}),
+c AS (SELECT kpi_id, CASE WHEN isnan(meta) THEN NULL ELSE meta END AS meta,
+             CASE WHEN isnan(banda) THEN NULL ELSE banda END AS banda, direction,
+             CASE WHEN isnan(threshold_trend) THEN NULL ELSE threshold_trend END AS th
+      FROM indicator_catalog)
+SELECT d.kpi_id, d.area, d.latest, d.delta,
+  CASE WHEN c.meta IS NULL OR d.latest IS NULL THEN 'neutral'
+       WHEN c.direction = 'higher_better' THEN
+         CASE WHEN d.latest >= c.meta THEN 'green' WHEN d.latest >= c.meta - COALESCE(c.banda, 0) THEN 'yellow'
+              ELSE 'red' END
+       ELSE CASE WHEN d.latest <= c.meta THEN 'green' WHEN d.latest <= c.meta + COALESCE(c.banda, 0) THEN 'yellow'
+                 ELSE 'red' END END AS status,
+  CASE WHEN d.delta IS NULL OR abs(d.delta) < COALESCE(c.th, 0) THEN 'stable'
+       WHEN d.delta > 0 THEN 'up' WHEN d.delta < 0 THEN 'down' ELSE 'stable' END AS trend
+FROM d LEFT JOIN c ON c.kpi_id = d.kpi_id
+"""
