@@ -710,3 +710,37 @@ SELECT competition, phase, total, finished, scheduled, ROUND(finished / CAST(tot
        CASE WHEN COALESCE(ord = first_open, false) THEN next_id END AS next_match_id
 FROM b
 """
+
+
+# Reference SQL (DuckDB) for competitions against the pooled value of all of them.
+COMPETITION_COMPARISON_SQL = """
+WITH p AS (
+  SELECT competition, COALESCE(score.ft, score.et)[1] + COALESCE(score.ft, score.et)[2] AS goals,
+         score.ft[1] = score.ft[2] AS draw, score.et IS NOT NULL AS ext,
+         COALESCE(len(goals1), 0) + COALESCE(len(goals2), 0) AS listed,
+         COALESCE(len(list_filter(goals1, lambda x: COALESCE(x.penalty, false))), 0)
+           + COALESCE(len(list_filter(goals2, lambda x: COALESCE(x.penalty, false))), 0) AS pens,
+         COALESCE(len(list_filter(goals1, lambda x: COALESCE(x.owngoal, false))), 0)
+           + COALESCE(len(list_filter(goals2, lambda x: COALESCE(x.owngoal, false))), 0) AS owns
+  FROM fixtures WHERE score IS NOT NULL),
+s AS (
+  SELECT competition, COUNT(*) AS matches, SUM(goals) AS goals, COUNT(*) FILTER (WHERE draw) AS draws,
+         COUNT(*) FILTER (WHERE ext) AS extra, SUM(listed) AS listed, SUM(pens) AS pens, SUM(owns) AS owns
+  FROM p GROUP BY competition
+  UNION ALL
+  SELECT NULL, COUNT(*), SUM(goals), COUNT(*) FILTER (WHERE draw), COUNT(*) FILTER (WHERE ext), SUM(listed),
+         SUM(pens), SUM(owns)
+  FROM p),
+v AS (
+  SELECT competition, 'goals_per_match' AS metric, ROUND(goals / CAST(matches AS DOUBLE), 2) AS value FROM s
+  UNION ALL SELECT competition, 'goals_per_team_match' AS metric, ROUND(goals / (2 * CAST(matches AS DOUBLE)), 2) AS value FROM s
+  UNION ALL SELECT competition, 'draw_share' AS metric, ROUND(draws / CAST(matches AS DOUBLE) * 100.0, 2) AS value FROM s
+  UNION ALL SELECT competition, 'extra_time_share' AS metric, ROUND(extra / CAST(matches AS DOUBLE) * 100.0, 2) AS value FROM s
+  UNION ALL SELECT competition, 'penalty_goal_share' AS metric, ROUND(CASE WHEN listed > 0 THEN pens / CAST(listed AS DOUBLE) * 100.0 END, 2) AS value FROM s
+  UNION ALL SELECT competition, 'own_goal_share' AS metric, ROUND(CASE WHEN listed > 0 THEN owns / CAST(listed AS DOUBLE) * 100.0 END, 2) AS value FROM s
+)
+SELECT v.competition, v.metric, v.value, o.value AS pooled, ROUND(v.value - o.value, 2) AS delta,
+       v.value IS NULL AND o.value IS NOT NULL AS one_sided
+FROM v JOIN v o ON o.metric = v.metric AND o.competition IS NULL
+WHERE v.competition IS NOT NULL
+"""
