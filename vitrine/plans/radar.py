@@ -575,3 +575,32 @@ def postings_merge_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     merged = merge_newest_week(read_table(spark, base_dir, "job_postings"))
     target = write_merged(merged, scratch_path(spark, "postings-merged"))
     return spark.read.parquet(target)
+
+
+# Reference SQL (DuckDB) for seniority labels, rules tried in order on the lower-cased title.
+POSTING_SENIORITY_SQL = r"""
+SELECT DISTINCT source, company_slug, job_id, title,
+  CASE
+    WHEN regexp_matches(lower(title), 'est[aá]gi') THEN 'intern'
+    WHEN regexp_matches(lower(title), 'j[uú]nior|\bjr\b') THEN 'junior'
+    WHEN regexp_matches(lower(title), 'pleno|\bpl\b') THEN 'mid'
+    WHEN regexp_matches(lower(title), 's[eê]nior|\bsr\b|senior') THEN 'senior'
+    WHEN regexp_matches(lower(title), 'especialista|specialist|staff|principal') THEN 'specialist'
+    WHEN regexp_matches(lower(title), 'lead|coordenador|gerente|head|manager') THEN 'lead'
+    ELSE 'unspecified' END AS seniority
+FROM job_postings
+"""
+
+# Reference SQL (DuckDB) for the relevance filter on title and location.
+RELEVANT_POSTINGS_FILTER_SQL = f"""
+WITH p AS (
+  SELECT *, lower(COALESCE(location, CASE WHEN city IS NOT NULL OR country IS NOT NULL
+                                          THEN concat_ws(', ', city, country) END)) AS loc
+  FROM job_postings)
+SELECT source, job_id, company_slug, title, location, snapshot_week
+FROM p
+WHERE COALESCE(regexp_matches(lower(title), '{DATA_TITLE}'), false)
+  AND COALESCE(({" OR ".join(f"contains(loc, '{w}')" for w in BR_LOCATION_WORDS)})
+               OR (contains(loc, 'remot') AND NOT ({" OR ".join(f"contains(loc, '{w}')" for w in OTHER_COUNTRY_WORDS)})),
+               false)
+"""
