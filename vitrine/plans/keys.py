@@ -169,3 +169,27 @@ SELECT _snapshot AS snapshot, CAST(COUNT(*) AS BIGINT) AS n_rows,
        COUNT(*) FILTER (WHERE ym <> _snapshot) = 0 AS pure
 FROM k GROUP BY _snapshot
 """
+
+
+# Reference SQL (DuckDB) for the ten institutions whose key stock grew most over three months.
+KEY_RANKING_GROWTH_SQL = """
+WITH r AS (SELECT _snapshot FROM key_stock WHERE _snapshot >= '2026-05' AND _snapshot <= '2026-08'),
+c AS (SELECT MAX(_snapshot) AS now,
+             strftime(CAST(MAX(_snapshot) || '-01' AS DATE) - INTERVAL 3 MONTH, '%Y-%m') AS prior
+      FROM r),
+k AS (
+  SELECT ISPB,
+         SUM(qtdChaves) FILTER (WHERE _snapshot = c.now) AS keys_now,
+         SUM(qtdChaves) FILTER (WHERE _snapshot = c.prior) AS keys_prior,
+         COUNT(*) FILTER (WHERE _snapshot = c.now) AS n_now,
+         COUNT(*) FILTER (WHERE _snapshot = c.prior) AS n_prior,
+         MIN(trim(Nome)) FILTER (WHERE _snapshot = c.now) AS name
+  FROM key_stock JOIN c ON key_stock._snapshot IN (c.now, c.prior)
+  GROUP BY ISPB),
+f AS (SELECT *, keys_now - keys_prior AS delta FROM k WHERE n_now > 0 AND n_prior > 0 AND keys_prior > 0),
+o AS (SELECT *, row_number() OVER (ORDER BY delta DESC, ISPB ASC) AS rank FROM f)
+SELECT CAST(rank AS INTEGER) AS rank, ISPB, name, CAST(keys_now AS BIGINT) AS keys_now,
+       CAST(keys_prior AS BIGINT) AS keys_prior, CAST(delta AS BIGINT) AS delta,
+       ROUND(delta / CAST(keys_prior AS DOUBLE) * 100.0, 1) AS pct
+FROM o WHERE rank <= 10
+"""
