@@ -7,11 +7,9 @@ session is ``spark.checkpoint.dir`` (see :func:`checkpoint_dir`).
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library runs with.  UTC keeps date and
 # timestamp arithmetic identical on every executor; AQE re-plans joins and
@@ -43,23 +41,31 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the folder must be on shared storage and is set by the
-    cluster.  Only when the setting is absent (local runs and tests) is a
-    private folder created and registered.
+    On a cluster the setting names shared storage.  Where it is absent, a
+    folder beside the session's warehouse tables is used: like them it must be
+    visible to every executor.  Spark creates it through its own file system.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    path = tempfile.mkdtemp(prefix="vitrine-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not current:
+        current = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
+        spark.conf.set("spark.checkpoint.dir", current)
+    spark.sparkContext.setCheckpointDir(current)
+    return current
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named sub-folder path of the checkpoint folder for a job's own tables."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder on shared storage and read it back.
+
+    Cuts the lineage: a lost executor costs the tasks that were running, not
+    the steps behind the table.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
