@@ -86,6 +86,22 @@ def find_exact_duplicates(docs: DataFrame) -> DataFrame:
         "text_sha256", "hash_key")
 
 
+def keep_first_copies(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs``, with all their columns, of which one stays per distinct text."""
+    found = find_exact_duplicates(docs).filter("not kept")
+    key = "text_key"
+    while key in docs.columns:
+        key += "_"
+    rows = docs.withColumn(key, F.xxhash64(normalised_text(F.col("text")))).alias("d")
+    same_row = F.expr(f"d.doc_id <=> x.doc_id and d.{key} = x.hash_key")
+    others = found.filter("not doc_id <=> keep_id").select("doc_id", "hash_key")
+    # Rows that repeat with their id: all are removed with the others, then one comes back.
+    again = found.filter("doc_id <=> keep_id").select("doc_id", "hash_key").distinct()
+    kept = rows.join(others.union(again).alias("x"), same_row, "left_anti")
+    one_each = rows.join(again.alias("x"), same_row, "left_semi").dropDuplicates(["doc_id", key])
+    return kept.union(one_each).drop(key)
+
+
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact-duplicate decision for every row of ``documents``."""
     return find_exact_duplicates(read_table(spark, base_dir, "documents")).drop("hash_key")

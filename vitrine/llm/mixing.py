@@ -163,6 +163,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int
         (F.col("repeats") + (F.col("offset") + F.col("place") <= F.col("extra")).cast("long")).alias("repeats"))
 
 
+def take_mixture(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs``, with all their columns, as often as the mix takes them.
+
+    Rows that share an id are taken equally often.
+    """
+    taken = mix_sources(docs).groupBy("doc_id").agg(F.max("repeats").cast("int").alias("repeats")).filter("repeats > 0")
+    copies = taken.select("doc_id", F.explode(F.array_repeat(F.lit(0), F.col("repeats"))))
+    return docs.alias("d").join(copies.alias("t"), F.expr("d.doc_id <=> t.doc_id")).select("d.*")
+
+
 def mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words the mix takes of every document, with its source's target."""
     return mix_sources(read_table(spark, base_dir, "documents")).select(

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,6 +148,17 @@ def score_quality(docs: DataFrame, model: Trees) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(score, SCORES)
 
 
+def keep_accepted(docs: DataFrame, model: Trees) -> DataFrame:
+    """Rows of ``docs``, with all their columns, that the model accepts."""
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x = np.array([statistics(t) for t in batch.column("text").to_pylist()])
+                yield batch.filter(pa.array(model.score(x) >= ACCEPTED))
+
+    return docs.mapInArrow(accept, docs.schema)
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score and decision for every document."""
     docs = read_table(spark, base_dir, "documents")
