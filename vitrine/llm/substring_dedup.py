@@ -1,12 +1,13 @@
 """Remove passages of 50 bytes or more that an earlier document already has.
 
 A byte goes if any 50-byte string over it also starts in a document with a
-smaller id.  Finding those strings takes four steps:
+smaller id.  Whole copies of an earlier text are found by hash and need no further search.
+For the others it takes four steps:
 
-1. Every 50-byte window has an anchor, the smallest hash of the 16-byte
+1. Every 50-byte window has an anchor, the smallest hash of the 20-byte
    strings inside it.  Equal windows have equal anchors, and neighbouring
-   windows mostly share theirs, so a document has about one anchor per 18
-   bytes.  Anchors that occur in one document only are done with.
+   windows mostly share theirs, so a document has about one anchor per 16
+   bytes.  Anchors that occur in one text only are done with.
 2. Around the others the text is cut into pieces, one per run of windows with
    the same anchor.  Equal pieces are combined; only the first document of a
    piece can have anything new in it.
@@ -17,6 +18,8 @@ smaller id.  Finding those strings takes four steps:
    task should hold is cut into single windows, which are grouped by content.
 4. The spans go back to their documents, where they are united and removed.
 
+Texts cross the network twice, compressed.
+
 Defined results for odd input: a null text counts as empty; a text under 50
 bytes stays whole; rows that share an id are never matched with each other; a
 null id is neither earlier nor later than any other, so its text stays whole;
@@ -30,6 +33,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +42,7 @@ from vitrine.session import stored
 from vitrine.sources.tables import read_table
 
 LENGTH = 50
-GRAM = 16
+GRAM = 20
 # Bytes of pieces that one task merges, in shards of a quarter.
 TASK_BYTES = 1 << 20
 SHARDS = 4
@@ -48,7 +52,7 @@ MOST_PIECES = 5_000
 PIECES = "doc_id long, start long, windows long, anchor long, piece_key long, piece binary"
 REPEATS = "anchor long, piece_key long, doc_id long, first long, last long"
 
-_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 _KEPT = np.uint64((1 << 48) - 1)  # shorter hashes compress better in shuffles
 
 
@@ -57,7 +61,8 @@ def anchor_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         return (np.empty(0, "int64"),) * 3
     words = words_at(np.frombuffer(data, "uint8"))
-    low = (words[:len(data) - GRAM + 1] * _A) ^ (words[8:len(data) - GRAM + 9] * _B)
+    n = len(data) - GRAM + 1
+    low = (words[:n] * _A) ^ (words[8:n + 8] * _B) ^ (words[GRAM - 8:n + GRAM - 8] * _C)
     low = ((low ^ low >> np.uint64(31)) * _B) >> np.uint64(16) & _KEPT
     span, wanted = 1, LENGTH - GRAM + 1
     while span < wanted:
@@ -68,30 +73,36 @@ def anchor_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(low))), low[starts].astype("int64")
 
 
-def encoded(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "replace")
+def pack_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts as compressed UTF-8, for ``mapInPandas``."""
+    pack = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "packed": [
+            pack((t or "").encode("utf-8", "replace")) for t in batch["text"]]})
 
 
 def list_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Distinct anchors of each document, for ``mapInPandas``."""
     for batch in batches:
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "anchors": [
-            np.unique(anchor_runs(encoded(t))[2]) for t in batch["text"]]})
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"], "anchors": [
+            np.unique(anchor_runs((t or "").encode("utf-8", "replace"))[2]) for t in batch["text"]]})
 
 
 def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pieces of each document around its ``anchors``, for ``mapInPandas``."""
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["anchors"], strict=True):
-            data = encoded(text)
+        found, pieces = [], []
+        for doc_id, packed, wanted in zip(batch["doc_id"], batch["packed"], batch["anchors"], strict=True):
+            data = unpack(packed)
             starts, windows, anchors = anchor_runs(data)
             chosen = np.isin(anchors, wanted)
             starts, windows = starts[chosen], windows[chosen]
-            pieces = [data[a:a + n + LENGTH - 1] for a, n in zip(starts.tolist(), windows.tolist(), strict=True)]
-            yield pd.DataFrame({
-                "doc_id": doc_id, "start": starts, "windows": windows, "anchor": anchors[chosen],
-                "piece_key": np.array([xxhash.xxh3_64_intdigest(p) for p in pieces], "uint64").view("int64"),
-                "piece": pieces})
+            found.append(np.stack([np.full(len(starts), doc_id), starts, windows, anchors[chosen]]))
+            pieces += [data[a:a + n + LENGTH - 1] for a, n in zip(starts.tolist(), windows.tolist(), strict=True)]
+        if pieces:
+            yield pd.DataFrame(np.concatenate(found, 1).T, columns=["doc_id", "start", "windows", "anchor"]).assign(
+                piece_key=np.array([xxhash.xxh3_64_intdigest(p) for p in pieces], "uint64").view("int64"), piece=pieces)
 
 
 def find_repeats(pieces: pd.DataFrame) -> pd.DataFrame:
@@ -132,33 +143,41 @@ def repeats_by_window(pieces: DataFrame) -> DataFrame:
         "anchor", "piece_key", "doc_id", F.col("first").cast("long"), F.col("first").cast("long").alias("last"))
 
 
-def repeated_spans(docs: DataFrame, most_pieces: int = MOST_PIECES) -> DataFrame:
-    """Byte spans ``doc_id, start, stop`` covered by windows of earlier documents; spans may overlap."""
-    texts = docs.select("doc_id", "text").filter("doc_id is not null")
-    listed = texts.mapInPandas(list_anchors, "doc_id long, anchors array<long>").select(
-        "doc_id", F.explode("anchors").alias("anchor"))
+def repeated_spans(docs: DataFrame, packed: DataFrame, most_pieces: int = MOST_PIECES) -> DataFrame:
+    """Byte spans ``doc_id, start, stop`` covered by windows of earlier documents; spans may overlap.
+
+    ``packed`` holds the same documents' compressed texts.
+    """
+    texts = docs.select("doc_id", "text").filter("doc_id is not null").withColumn("text_key", F.xxhash64("text"))
+    keys = stored(texts.select("doc_id", "text_key", F.xxhash64(F.lit(1), "text").alias("second_key"), F.octet_length(
+        "text").cast("long").alias("n")), "text-keys")
+    earliest = keys.groupBy("text_key", "second_key").agg(F.min("doc_id").alias("earliest"), F.count("*").alias(
+        "copies")).filter("copies > 1")
+    whole = stored(keys.join(earliest, ["text_key", "second_key"]).filter(f"doc_id > earliest and n >= {LENGTH}").select(
+        "doc_id", F.lit(0).cast("long").alias("start"), F.col("n").alias("stop")), "whole-copies")
+
+    listed = texts.mapInPandas(list_anchors, "doc_id long, text_key long, anchors array<long>").select(
+        F.explode("anchors").alias("anchor"), "doc_id", "text_key")
     same = Window.partitionBy("anchor")
-    shared = listed.select("doc_id", "anchor", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias(
-        "high")).filter("low < high").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    pieces = stored(texts.join(shared, "doc_id").mapInPandas(cut_pieces, PIECES), "pieces", "zstd")
-
-    distinct = stored(pieces.groupBy("anchor", "piece_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("piece").alias("piece")), "distinct-pieces", "zstd")
-    crowds = distinct.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
-    meeting = distinct.join(crowds, "anchor")
-    size = meeting.filter(F.col("n") <= most_pieces).agg(F.sum(F.octet_length("piece"))).first()[0] or 0
-    tasks = size // TASK_BYTES + 1
-    merged = meeting.filter(F.col("n") <= most_pieces).select("anchor", "piece_key", "doc_id", "piece").groupBy(
-        F.pmod(F.xxhash64("anchor"), F.lit(tasks))).applyInPandas(find_repeats, REPEATS)
-    repeats = merged.union(repeats_by_window(meeting.filter(F.col("n") > most_pieces)))
+    shared = stored(listed.withColumns({"low": F.min("text_key").over(same), "high": F.max("text_key").over(same)}).filter(
+        "low < high").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
+    pieces = stored(packed.join(shared.join(whole, "doc_id", "left_anti"), "doc_id").mapInPandas(
+        cut_pieces, PIECES), "pieces", "zstd")
+
+    firsts = pieces.groupBy("anchor", "piece_key").agg(F.min("doc_id").alias("doc_id"), F.first("piece").alias("piece"))
+    meeting = stored(firsts.withColumn("n", F.count("*").over(same)), "distinct-pieces", "zstd")
+    size = meeting.filter(F.col("n").between(2, most_pieces)).agg(F.sum(F.octet_length("piece"))).first()[0] or 0
+    merged = meeting.filter(F.col("n").between(2, most_pieces)).select("anchor", "piece_key", "doc_id", "piece").groupBy(
+        F.pmod(F.xxhash64("anchor"), F.lit(size // TASK_BYTES + 1))).applyInPandas(find_repeats, REPEATS)
+    repeats = stored(merged.union(repeats_by_window(meeting.filter(F.col("n") > most_pieces))), "repeats")
 
     places = pieces.select("anchor", "piece_key", "doc_id", "start", "windows")
-    firsts = distinct.select("anchor", "piece_key", F.col("doc_id").alias("first_doc"))
-    copies = places.join(firsts, ["anchor", "piece_key"]).filter("doc_id > first_doc").select(
+    first_docs = meeting.select("anchor", "piece_key", F.col("doc_id").alias("first_doc"))
+    copies = places.join(first_docs, ["anchor", "piece_key"]).filter("doc_id > first_doc").select(
         "doc_id", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("stop"))
     partly = places.join(repeats, ["anchor", "piece_key", "doc_id"]).select(
         "doc_id", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("stop"))
-    return copies.union(partly)
+    return whole.union(copies).union(partly)
 
 
 def unite(spans: list | None) -> list[tuple[int, int]]:
@@ -172,11 +191,12 @@ def unite(spans: list | None) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, most_pieces: int = MOST_PIECES) -> DataFrame:
     """Per document ``doc_id, n_bytes, spans, kept``: the removed byte spans and the bytes that stay."""
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            texts, spans = [encoded(t) for t in batch["text"]], [unite(s) for s in batch["found"]]
+            texts, spans = [unpack(t) for t in batch["packed"]], [unite(s) for s in batch["found"]]
             kept = []
             for data, gone in zip(texts, spans, strict=True):
                 edges = [0, *(x for span in gone for x in span), len(data)]
@@ -184,8 +204,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": [len(t) for t in texts], "spans": [
                 [{"start": a, "stop": b} for a, b in s] for s in spans], "kept": kept})
 
-    found = repeated_spans(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("found"))
-    return docs.select("doc_id", "text").join(found, "doc_id", "left").select("doc_id", "text", "found").mapInPandas(
+    packed = docs.select("doc_id", "text").mapInPandas(pack_texts, "doc_id long, packed binary")
+    found = stored(repeated_spans(docs, packed, most_pieces).groupBy("doc_id").agg(
+        F.collect_set(F.struct("start", "stop")).alias("found")), "spans")
+    return packed.join(found, "doc_id", "left").select("doc_id", "packed", "found").mapInPandas(
         remove, "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
 
 
