@@ -26,6 +26,10 @@ BASE_CONF = {
 }
 
 
+# Removes a query's shuffle files when it ends.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "vitrine", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's base settings."""
@@ -64,8 +68,16 @@ def stored(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` to a fresh folder on shared storage and read it back.
 
     Cuts the lineage: a lost executor costs the tasks that were running, not
-    the steps behind the table.
+    the steps behind the table.  The shuffle files of the write are dropped as
+    soon as the table is there, so a job of many steps needs the disk of its
+    largest one.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", codec).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.option("compression", codec).parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
