@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import numpy as np
 
+# Bytes that transforms are first sorted by.
 LEAD = 8
 
+
 def words_at(codes: np.ndarray) -> np.ndarray:
     """The eight bytes from every position on as one big-endian number; zeros follow the end."""
     padded = np.concatenate([codes, np.zeros(16, "uint8")]).tobytes()

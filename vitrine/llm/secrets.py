@@ -126,9 +126,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         return F.transform(matches, lambda m: F.struct(
             m["start"].alias("start"), F.lit(rank).alias("rank"), m["stop"].alias("stop"), F.lit(kind).alias("kind")))
 
-    base = F.array_sort(F.concat(*[
-        as_spans(F.filter(F.col(kind), lambda m, least=least: F.length(m["value"]) >= least), rank, kind)
-        for rank, (kind, (_, _, least)) in enumerate(PATTERNS.items())]))
+    def long_enough(kind, least):
+        return F.filter(kind, lambda m: F.length(m["value"]) >= least)
+
+    base = F.array_sort(F.concat(*[as_spans(long_enough(kind, least), rank, kind)
+                                   for rank, (kind, (_, _, least)) in enumerate(PATTERNS.items())]))
 
     def random_looking(m):
         token = m["token"]
