@@ -11,12 +11,12 @@ from vitrine.operators.conform import conform
 def test_key_parity(spark):
     # Made-up translation documents for the test.
     docs = spark.createDataFrame([
-        ("pt", '{"nav": {"home": "Início", "about": "Sobre"}, "title": "Olá", "list": [1, 2]}'),
-        ("en", '{"nav": {"home": "Home"}, "title": "Hi", "list": [1], "extra": {"x": 1}}'),
-        ("es", '{"nav": {"home": "Inicio", "about": "Acerca"}, "title": "Hola", "list": []}')],
-        "lang string, doc string")
-    got = sorted(tuple(r) for r in J.key_parity(docs, "lang", "doc", "pt").collect())
-    assert got == [("en", "extra.x", "extra"), ("en", "nav.about", "missing")]
+        ("app", "pt", '{"nav": {"home": "Início", "about": "Sobre"}, "title": "Olá", "list": [1, 2]}'),
+        ("app", "en", '{"nav": {"home": "Home"}, "title": "Hi", "list": [1], "extra": {"x": 1}}'),
+        ("app", "es", '{"nav": {"home": "Inicio", "about": "Acerca"}, "title": "Hola", "list": []}')],
+        "bundle string, lang string, doc string")
+    got = sorted(tuple(r) for r in J.key_parity(docs, "bundle", "lang", "doc", "pt").collect())
+    assert got == [("app", "en", "extra.x", "extra"), ("app", "en", "nav.about", "missing")]
     paths = sorted(r["path"] for r in J.flatten_paths(docs.filter("lang = 'pt'"), ["lang"], "doc").collect())
     assert paths == ["list", "nav.about", "nav.home", "title"]
 

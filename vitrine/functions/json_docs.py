@@ -2,8 +2,8 @@
 
 All work is JVM-side (``from_json``, higher-order functions); documents are
 rows, so they spread across tasks.  Nested objects are flattened one level
-per step up to a fixed depth, with a map-typed parse, so documents of any
-shape need no declared schema.
+per step with a map-typed parse, so documents of any shape and depth need no
+declared schema.
 """
 
 from __future__ import annotations
@@ -13,54 +13,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_DEPTH = 12
+from vitrine.session import stored
 
-
-def flatten_paths(docs: DataFrame, id_cols: Sequence[str], json_col: str, max_depth: int = MAX_DEPTH) -> DataFrame:
+def flatten_paths(docs: DataFrame, id_cols: Sequence[str], json_col: str) -> DataFrame:
     """Dotted paths of every leaf of each JSON object document (arrays and scalars are leaves).
 
     Returns ``id_cols + [path, value]``.  A document that is not a JSON
-    object yields no rows.
+    object yields no rows.  One level is opened at a time, for as long as any
+    document has a deeper one.
     """
     as_map = "map<string,string>"
-    level = docs.select(*id_cols, F.explode(F.from_json(F.col(json_col), as_map)).alias("path", "value"))
-    leaves = []
-    for _ in range(max_depth):
-        nested = F.col("value").startswith("{")
-        leaves.append(level.filter(~F.coalesce(nested, F.lit(False))))
-        inner = level.filter(F.coalesce(nested, F.lit(False)))
-        level = inner.select(*id_cols, F.col("path").alias("_parent"),
-                             F.explode(F.from_json(F.col("value"), as_map)).alias("_k", "value")).select(
-            *id_cols, F.concat_ws(".", "_parent", "_k").alias("path"), "value")
-    leaves.append(level)
-    out = leaves[0]
-    for extra in leaves[1:]:
-        out = out.unionByName(extra)
+    level = stored(docs.select(*id_cols, F.explode(F.from_json(F.col(json_col), as_map)).alias("path", "value")), "paths")
+    nested = F.coalesce(F.col("value").startswith("{"), F.lit(False))
+    out = level.filter(~nested)
+    while not level.filter(nested).isEmpty():
+        level = stored(level.filter(nested).select(
+            *id_cols, F.col("path").alias("_parent"), F.explode(F.from_json(F.col("value"), as_map)).alias("_k", "value")).select(
+            *id_cols, F.concat_ws(".", "_parent", "_k").alias("path"), "value"), "paths")
+        out = out.unionByName(level.filter(~nested))
     return out
 
 
-MAX_LANGUAGES = 1000
-
-
-def key_parity(docs: DataFrame, lang_col: str, json_col: str, baseline: str) -> DataFrame:
-    """Paths missing from, or extra in, each language's document compared with ``baseline``.
+def key_parity(docs: DataFrame, bundle_col: str, lang_col: str, json_col: str, baseline: str) -> DataFrame:
+    """Paths missing from, or extra in, each document compared with its bundle's ``baseline`` language.
 
-    One row per (lang, path, status) with status 'missing' or 'extra'.  The
-    language codes are a short list (checked against ``MAX_LANGUAGES``); the
-    expected (language, path) pairs are the baseline paths exploded over it.
+    One row per (bundle, lang, path, status) with status 'missing' or 'extra'.
     """
-    paths = flatten_paths(docs, [lang_col], json_col).select(lang_col, "path").distinct()
-    langs = [r[0] for r in docs.select(lang_col).distinct().filter(F.col(lang_col) != baseline)
-             .limit(MAX_LANGUAGES + 1).collect()]
-    if len(langs) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    base = paths.filter(F.col(lang_col) == baseline).select("path")
+    keys = [bundle_col, lang_col]
+    paths = flatten_paths(docs, keys, json_col).select(*keys, "path").distinct()
+    base = paths.filter(F.col(lang_col) == baseline).select(bundle_col, "path")
     others = paths.filter(F.col(lang_col) != baseline)
-    extra = others.join(base, "path", "left_anti").withColumn("status", F.lit("extra"))
-    expected = base.select(F.explode(F.array(*[F.lit(x) for x in langs]).cast("array<string>")).alias(lang_col),
-                           "path")
-    missing = expected.join(others, [lang_col, "path"], "left_anti").withColumn("status", F.lit("missing"))
-    return extra.select(lang_col, "path", "status").unionByName(missing.select(lang_col, "path", "status"))
+    languages = docs.filter(F.col(lang_col) != baseline).select(*keys).distinct()
+    extra = others.join(base, [bundle_col, "path"], "left_anti").withColumn("status", F.lit("extra"))
+    missing = languages.join(base, bundle_col).join(others, [*keys, "path"], "left_anti").withColumn(
+        "status", F.lit("missing"))
+    return extra.select(*keys, "path", "status").unionByName(missing.select(*keys, "path", "status"))
 
 
 def filter_items(df: DataFrame, json_col: str, item_schema: str, keep: Column) -> DataFrame:

@@ -111,9 +111,12 @@ SKIP_TAGS = {"script", "style", "nav", "header", "footer", "aside", "form", "nos
 BLOCK_PREFIX = {"h1": "# ", "h2": "## ", "h3": "### ", "h4": "#### ", "h5": "##### ", "h6": "###### ",
                 "blockquote": "> ", "li": "- ", "p": "", "pre": ""}
 
-# Class or id words that mark a block as boilerplate.
-BOILERPLATE = re.compile(r"\b(ad|ads|advert\w*|banner|cookie\w*|share|social|related|newsletter|promo\w*|"
-                         r"comments?|byline|author|sidebar)\b", re.I)
+# Whole class names, ids or roles that mark a block as boilerplate.
+BOILERPLATE = re.compile(r"ads?|advert[\w-]*|banner|cookie[\w-]*|share|social|related|newsletter|promo[\w-]*|"
+                         r"comments?|byline|author|sidebar", re.I)
+
+# Elements that hold the page or its article are never boilerplate, whatever their class says.
+HOLDERS = {"html", "body", "main", "article"}
 
 # A byline paragraph: 'By Name' / 'Por Nome' / 'Par Nom' / 'Von Name'.
 BYLINE = re.compile(r"^(by|por|par|von)\s+\S+(\s+\S+){0,4}$", re.I)
@@ -144,7 +147,7 @@ class _BlockParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         a = dict(attrs)
         marker = " ".join(v or "" for k, v in a.items() if k in ("class", "id", "role"))
-        boiler = tag in SKIP_TAGS or bool(BOILERPLATE.search(marker))
+        boiler = tag in SKIP_TAGS or (tag not in HOLDERS and any(map(BOILERPLATE.fullmatch, marker.split())))
         if tag in ("br", "img", "hr", "meta", "link", "input"):
             return
         self._stack.append((tag, boiler))
@@ -159,6 +162,8 @@ class _BlockParser(HTMLParser):
     def handle_endtag(self, tag):
         if tag in BLOCK_PREFIX:
             self._flush()
+        if not any(t == tag for t, _ in self._stack):
+            return
         while self._stack:
             t, boiler = self._stack.pop()
             if boiler:

@@ -275,7 +275,7 @@ def _replay_elo(pdf: pd.DataFrame) -> pd.DataFrame:
     """Replay one competition's matches in order (already sorted) with margin-weighted Elo."""
     ratings: dict[str, float] = {}
     played: dict[str, int] = {}
-    pdf = pdf.sort_values(["_d_null", "match_date", "_t_null", "time", "num", "match_id"], kind="mergesort")
+    pdf = pdf.sort_values(["_d_null", "match_date", "_t_set", "time", "num", "match_id"], kind="mergesort")
     for a, b, ga, gb in zip(pdf["team1"], pdf["team2"], pdf["ft1"], pdf["ft2"]):
         ra, rb = ratings.get(a, ELO_START), ratings.get(b, ELO_START)
         d = max(-400.0, min(400.0, rb - ra))
@@ -299,7 +299,7 @@ def elo(m: DataFrame) -> DataFrame:
                    & F.col("ft1").isNotNull() & F.col("ft2").isNotNull())
     slim = fin.select("competition", "match_id", "num", "team1", "team2", "ft1", "ft2",
                       F.col("match_date").isNull().alias("_d_null"), "match_date",
-                      F.col("time").isNull().alias("_t_null"), "time")
+                      F.col("time").isNotNull().alias("_t_set"), "time")
     rated = slim.groupBy("competition").applyInPandas(_replay_elo, ELO_SCHEMA)
     return add_rank(rated, [F.col("rating").desc(), F.col("team").asc()], keys=["competition"]).withColumn(
         "rank", F.col("rank").cast("int"))

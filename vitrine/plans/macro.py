@@ -119,7 +119,7 @@ def _catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def status_trend(delta: DataFrame, catalog: DataFrame) -> DataFrame:
     """Status against target and trend of the last change, per series."""
-    j = delta.join(F.broadcast(catalog.select("kpi_id", "meta", "banda", "direction", "threshold_trend")),
+    j = delta.join(catalog.select("kpi_id", "meta", "banda", "direction", "threshold_trend"),
                    "kpi_id", "left")
     return j.select("kpi_id", "area", "latest", "delta",
                     target_status(F.col("latest"), F.col("meta"), F.col("banda"), F.col("direction")).alias("status"),
@@ -140,14 +140,15 @@ def board_series(silver: DataFrame) -> DataFrame:
 def indicator_board(series: DataFrame, catalog: DataFrame) -> DataFrame:
     """Latest value, change, status, trend and display values per series, ordered by the catalog."""
     d = latest_delta(series)
-    j = d.join(F.broadcast(catalog), "kpi_id", "left")
+    j = d.join(catalog, "kpi_id", "left")
     divisor = F.coalesce(F.col("unit_divisor"), F.lit(1.0))
     decimals = F.coalesce(F.col("decimals"), F.lit(2))
 
     def _display(c):
         # Spark's round needs a constant scale; decimals come per row from the catalog.
         x = F.col(c) / divisor
-        out = round_half_away(x, 0)
+        scale = F.pow(F.lit(10.0), decimals)
+        out = F.when(decimals > 8, F.signum(x) * F.floor(F.abs(x) * scale + 0.5) / scale).otherwise(round_half_away(x, 0))
         for d in range(1, 9):
             out = F.when(decimals == d, round_half_away(x, d)).otherwise(out)
         return out
