@@ -68,6 +68,19 @@ def add_rank(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = (),
     return df.withColumn(rank_col, F.row_number().over(w))
 
 
+def rank_in_parts(df: DataFrame, coarse: Sequence[str], fine: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Rank 1..n over all rows by ``coarse`` (ascending, never null), then ``fine``, without sorting them in one task.
+
+    Rows are ranked within each combination of ``coarse``; only the sizes of
+    these groups are summed up in order, so they should be few.
+    """
+    before = Window.orderBy(*coarse).rowsBetween(Window.unboundedPreceding, -1)
+    groups = df.groupBy(*coarse).agg(F.count("*").alias("_size")).select(
+        *coarse, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(*coarse).orderBy(*fine))
+    return df.join(groups, list(coarse)).select(*df.columns, (F.col("_before") + within).alias(rank_col))
+
+
 def share_of_total(df: DataFrame, measure: str, keys: Sequence[str] = (), digits: int = 1,
                    out: str = "pct") -> DataFrame:
     """Add ``measure`` as a percentage of its total within ``keys`` groups.

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.numeric import growth_pct, round_half_away
+from vitrine.operators.core import rank_in_parts
 from vitrine.sources.tables import read_table
 
 SERIES = ["kpi_id", "area"]
@@ -159,9 +160,9 @@ def indicator_board(series: DataFrame, catalog: DataFrame) -> DataFrame:
         trend_label(F.col("delta"), F.col("threshold_trend")).alias("trend"),
         _display("latest").alias("display_value"),
         _display("delta").alias("display_delta"),
-        F.col("display_order"))
-    w = Window.orderBy(F.col("display_order").asc_nulls_last(), "kpi_id", "area")
-    return out.withColumn("rank", F.row_number().over(w)).drop("display_order")
+        F.coalesce("display_order", F.lit(2**31 - 1)).alias("_order"))
+    return rank_in_parts(out, ["_order", "kpi_id"], [F.col("area")]).drop("_order").withColumn(
+        "rank", F.col("rank").cast("int"))
 
 
 def macro_indicator_board(spark: SparkSession, base_dir: str) -> DataFrame:
