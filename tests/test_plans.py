@@ -10,8 +10,8 @@ import os
 
 import pytest
 
-from vitrine.plans import (activity, documents, elections, football, keys, macro, match_events, payments, quality,
-                           radar)
+from vitrine.plans import (activity, churn, cities, documents, elections, football, keys, macro, match_events, payments,
+                           quality, radar)
 
 QUERIES = {
     payments: ["payments_daily_silver", "payments_monthly_growth", "payments_series_kpis", "payments_last7_stats",
@@ -33,10 +33,12 @@ QUERIES = {
                 "candidate_name_normalize", "poll_readings_quality"],
     football: ["match_normalize", "team_records", "group_standings", "top_scorers", "scoring_summary",
                "stage_progress", "elo_ratings", "title_odds", "competition_participants", "competition_comparison",
-               "tournament_superlatives", "goal_timeline"],
+               "tournament_superlatives", "goal_timeline", "lineup_selection"],
     match_events: ["match_event_report", "team_name_resolution", "attack_direction", "possession_share",
                    "pass_success", "pressing_ppda", "event_box_score", "team_panorama", "finishing_vs_expected",
-                   "team_profile_normalized"],
+                   "team_profile_normalized", "player_leaderboards"],
+    cities: ["payments_city_ranking", "city_payments_per_voter"],
+    churn: ["weekly_posting_churn"],
     documents: ["page_links", "document_summary", "document_chunks", "article_body_extract", "article_metadata"],
     activity: ["activity_mix", "visit_sessions_batch"],
     quality: ["region_cover_check"],

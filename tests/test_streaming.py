@@ -42,6 +42,20 @@ def test_sessions_stream_equals_batch_with_restart(spark, tmp_path):
     assert [(r[0], r[3]) for r in got] == [(7, 4), (7, 1), (8, 1), (8, 1)]
 
 
+def test_late_events_open_extend_and_join_sessions(spark, tmp_path):
+    t0, m = dt.datetime(2024, 1, 1, 10, 0), dt.timedelta(minutes=1)
+    land, out, ck = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ck")
+    # The second file holds an earlier event, one that joins two sessions, one days late and an earlier version of event 1.
+    files = [[(1, t0 + 10 * m, 7, "view"), (2, t0 + 65 * m, 7, None), (3, dt.datetime(2024, 2, 1), 7, "view"), (4, None, 7, "view")],
+             [(5, t0, 7, "click"), (6, t0 + 38 * m, 7, "view"), (7, t0 - 5000 * m, 7, "view"), (1, t0 + 9 * m, 7, "view"),
+              (8, t0, None, "view")]]
+    for i, rows in enumerate(files):
+        _land(spark, [r + (0.0, "{}") for r in rows], SCHEMAS["events"], land, f"f{i}")
+        SS.run_sessions(spark, os.path.join(land, "*"), out, ck)
+    assert [(r[1], *r[3:]) for r in _bag(SS.read_sessions(spark, out))] == [
+        (t0 - 5000 * m, 1, 1, 1), (t0, 4, 2, 2), (dt.datetime(2024, 2, 1), 1, 1, 1)]
+
+
 def test_first_landed_stream_with_restart(spark, tmp_path):
     sch = SCHEMAS["pay_daily"]
     d1, d2 = dt.date(2024, 1, 31), dt.date(2024, 2, 1)

@@ -4,7 +4,7 @@ The activity stream is one row per event with a user, a type and an event
 time.  A repeated event id counts once (its earliest row).  The session job
 has a batch form here and a Structured Streaming twin in
 :mod:`vitrine.streaming.sessions`; both cut a visit after thirty minutes of
-inactivity and give the same rows on data that arrives in time.
+inactivity and give the same rows.
 """
 
 from __future__ import annotations
@@ -31,6 +31,13 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return first_by_min(events, ["event_id"], ["ts", "user_id", "event_type", "value", "props"], [])
 
 
+def visit_events(events: DataFrame) -> DataFrame:
+    """One row per event id among the events with a time and a user: the earliest (ties: user, then type, null last)."""
+    best = events.filter("ts is not null and user_id is not null").groupBy("event_id").agg(F.min(F.struct(
+        "ts", "user_id", F.col("event_type").isNull().alias("untyped"), "event_type")).alias("e"))
+    return best.select("event_id", "e.ts", "e.user_id", "e.event_type")
+
+
 def mix(events: DataFrame) -> DataFrame:
     """Events, share and distinct users per activity type, per year and overall."""
     ev = distinct_events(events)
@@ -58,7 +65,7 @@ def sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataF
     summary's end and the next one's start is within the limit.  The result
     equals sessionising each user's whole timeline at once.
     """
-    ev = distinct_events(events).filter(F.col("ts").isNotNull())
+    ev = visit_events(events)
     daily = session_aggregate(ev.withColumn("_day", F.to_date("ts")), gap_minutes, extra_keys=["_day"],
                               keep_types=True)
     return merge_sessions(daily, gap_minutes)

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from vitrine.functions.numeric import round_half_away
 from vitrine.functions.text import collapse_ws, slug, title_case_name
 from vitrine.operators.core import keep_first, top_k, top_k_per_group
+from vitrine.session import scratch_path
+from vitrine.sources.snapshots import replace_table
 from vitrine.sources.tables import read_table
 
 # The 27 federative units (26 states and the federal district).
@@ -90,11 +92,16 @@ def poll_registry_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry_clean(read_table(spark, base_dir, "poll_registry"))
 
 
-def write_registry_clean(raw: DataFrame, path: str) -> DataFrame:
-    """Write the clean registry (replacing it) and return how many values each rule nulled."""
-    clean = registry_clean(raw)
-    clean.write.mode("overwrite").parquet(path)
-    stored = raw.sparkSession.read.parquet(path)
+def publish_registry(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the clean registry and, next to it, the counts of values that the rules nulled; return the registry."""
+    root = root or scratch_path(spark, "poll-registry")
+    raw = read_table(spark, base_dir, "poll_registry")
+    replace_table(nulled_values(raw), f"{root}/report")
+    return replace_table(registry_clean(raw), f"{root}/polls")
+
+
+def nulled_values(raw: DataFrame) -> DataFrame:
+    """How many samples, costs and dates of the kept rows are filled but unusable."""
     kept = keep_first(raw, ["protocolo"], [br_date(F.col("dt_registro")).desc_nulls_last(),
                                            F.col("qt_entrevistado").asc_nulls_last()])
     nulled = kept.select(
@@ -103,13 +110,10 @@ def write_registry_clean(raw: DataFrame, path: str) -> DataFrame:
         (F.trim(F.coalesce("dt_divulgacao", F.lit(""))) != "").alias("has_date"),
         locale_number(F.col("qt_entrevistado")).alias("s"), locale_number(F.col("vr_pesquisa")).alias("c"),
         br_date(F.col("dt_divulgacao")).alias("d"))
-    counts = nulled.agg(
+    return nulled.agg(
         F.count_if(F.col("has_sample") & ~F.coalesce(F.col("s") >= 1, F.lit(False))).alias("sample_nulled"),
         F.count_if(F.col("has_cost") & ~F.coalesce(F.col("c") >= 0, F.lit(False))).alias("cost_nulled"),
         F.count_if(F.col("has_date") & F.col("d").isNull()).alias("date_nulled"))
-    total = stored.agg(F.count(F.lit(1)).alias("rows_written"))
-    return total.unionByName(counts, allowMissingColumns=True).agg(*[
-        F.max(c).alias(c) for c in ["rows_written", "sample_nulled", "cost_nulled", "date_nulled"]])
 
 
 def _with_all_level(df: DataFrame) -> DataFrame:
@@ -413,9 +417,16 @@ def poll_readings_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return readings_clean(read_table(spark, base_dir, "poll_readings"))
 
 
-def write_readings_clean(raw: DataFrame, path: str) -> DataFrame:
-    """Write the clean panel (replacing it); return rows dropped by each rule, first failing rule wins."""
-    readings_clean(raw).write.mode("overwrite").parquet(path)
+def publish_readings(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the clean panel and, next to it, the counts of dropped rows; return the panel."""
+    root = root or scratch_path(spark, "poll-readings")
+    raw = read_table(spark, base_dir, "poll_readings")
+    replace_table(dropped_readings(raw), f"{root}/report")
+    return replace_table(readings_clean(raw), f"{root}/readings")
+
+
+def dropped_readings(raw: DataFrame) -> DataFrame:
+    """Rows dropped by each rule; a row counts for the first rule it fails."""
     parsed = _parsed_readings(raw)
     reason = F.lit(None).cast("string")
     for name, cond in reversed(_readings_rules()):

@@ -597,6 +597,15 @@ def select_lineup(records_df: DataFrame, scorers_df: DataFrame, squads: DataFram
     return out.withColumn("pick", F.col("pick").cast("int"))
 
 
+def lineup_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each competition's team of the tournament, from its matches and squads."""
+    m = matches(spark, base_dir)
+    listed = read_table(spark, base_dir, "squads").select("competition", "team", F.posexplode("players").alias("listed", "p"))
+    squads = listed.groupBy("competition", "team", F.col("p.name").alias("player")).agg(
+        F.min("listed").alias("listed"), F.min_by("p.pos", F.struct("listed", "p.pos")).alias("position"))
+    return select_lineup(records(m), scorers(m), squads)
+
+
 # Reference SQL (DuckDB) pieces: the two minute readings of a goal-list element.
 _MINUTE_ADDED_SQL = (
     "CASE WHEN regexp_full_match(trim({m}), '(\\d+)\\s*\\+\\s*(\\d+)') "

@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.numeric import growth_pct, round_half_away
 from vitrine.operators.core import rank_in_parts
+from vitrine.session import scratch_path
+from vitrine.sources.snapshots import next_version, replace_table
 from vitrine.sources.tables import read_table
 
 SERIES = ["kpi_id", "area"]
+REPORT_TIME = "2026-08-31T00:00:00Z"
 
 
 def _usable(c: str = "valor") -> Column:
@@ -36,11 +39,11 @@ def macro_silver_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver_series(read_table(spark, base_dir, "indicator_points"))
 
 
-def write_silver_series(silver: DataFrame, path: str) -> None:
-    """Replace the silver table, range-partitioned and sorted by series and date."""
-    (silver.repartitionByRange("kpi_id", "area", "data_referencia")
-     .sortWithinPartitions("kpi_id", "area", "data_referencia")
-     .write.mode("overwrite").parquet(path))
+def publish_silver_series(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the silver table, sorted by series and date, and return it."""
+    order = ["kpi_id", "area", "data_referencia"]
+    silver = macro_silver_series(spark, base_dir).repartitionByRange(*order).sortWithinPartitions(*order)
+    return replace_table(silver, root or scratch_path(spark, "silver-series"))
 
 
 def combine_series(silver: DataFrame, left: str, right: str, out_id: str) -> DataFrame:
@@ -185,6 +188,22 @@ def history(silver: DataFrame, as_of: str = "2026-08-31", years: int = 5) -> Dat
                       F.element_at("points", -1)["date"].alias("last_date"), "points")
 
 
+def publish_board(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the board table and the five-year history of its series; return the board."""
+    root = root or scratch_path(spark, "indicator-board")
+    series = replace_table(board_series(macro_silver_series(spark, base_dir)), f"{root}/series")
+    replace_table(history(series), f"{root}/history")
+    return replace_table(indicator_board(series, _catalog(spark, base_dir)), f"{root}/board")
+
+
+def publish_history(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Store the five-year history, also as one JSON document, and return its rows."""
+    root = root or scratch_path(spark, "indicator-history")
+    rows = replace_table(indicator_history_5y(spark, base_dir), f"{root}/rows")
+    write_history_json(rows, next_version(spark, f"{root}/document"), REPORT_TIME)
+    return rows
+
+
 def indicator_history_5y(spark: SparkSession, base_dir: str) -> DataFrame:
     return history(macro_silver_series(spark, base_dir))
 
@@ -201,7 +220,7 @@ def write_history_json(hist: DataFrame, path: str, generated_at: str) -> None:
     doc = entries.agg(F.map_from_entries(F.array_sort(F.collect_list("e"))).alias("series")).select(
         F.to_json(F.struct(F.lit(generated_at).alias("generated_at"), "series"),
                   {"ignoreNullFields": "false"}).alias("value"))
-    doc.coalesce(1).write.mode("overwrite").text(path)
+    doc.coalesce(1).write.text(path)
 
 
 def downsample(silver: DataFrame, n_max: int = 48) -> DataFrame:

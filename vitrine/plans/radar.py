@@ -21,7 +21,7 @@ from vitrine.functions.text import ci_extract, ci_rlike, contains_any, first_mat
 from vitrine.operators.core import add_rank, keep_first, top_k
 from vitrine.operators.quantiles import exact_quantiles
 from vitrine.session import scratch_path
-from vitrine.sources.snapshots import merge_newest_week, write_merged, write_week_snapshots
+from vitrine.sources.snapshots import compare_week_counts, merge_newest_week, replace_table, write_merged, write_week_snapshots
 from vitrine.sources.tables import read_table
 
 POSTING = ["source", "company_slug", "job_id"]
@@ -291,12 +291,17 @@ def jobs_weekly_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return weekly_tag_counts(clean_postings(spark, base_dir))
 
 
-def publish_clean_postings(clean: DataFrame, path: str) -> None:
-    """Write the clean table and, next to it, the weekly tag counts (both replaced)."""
-    stored_path = f"{path}/postings"
-    clean.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(stored_path)
-    stored = clean.sparkSession.read.parquet(stored_path)
-    weekly_tag_counts(stored).write.mode("overwrite").parquet(f"{path}/weekly_tag_counts")
+def publish_clean_postings(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the table of clean postings and, next to it, the weekly tag counts; return the postings."""
+    root = root or scratch_path(spark, "clean-postings")
+    postings = replace_table(jobs_clean_postings(spark, base_dir), f"{root}/postings")
+    replace_table(weekly_tag_counts(postings), f"{root}/weekly_tag_counts")
+    return postings
+
+
+def publish_tag_counts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the table of weekly tag counts and return it."""
+    return replace_table(jobs_weekly_tag_counts(spark, base_dir), root or scratch_path(spark, "weekly-tag-counts"))
 
 
 # ---------------------------------------------------------------- scores and trends
@@ -560,8 +565,15 @@ SNAPSHOT_COLUMNS = ["source", "job_id", "company_slug", "snapshot_week", "_inges
 
 
 def postings_snapshot_write(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land the raw postings as weekly snapshot partitions in a fresh folder and read them back."""
-    stored = write_week_snapshots(read_table(spark, base_dir, "job_postings"), scratch_path(spark, "postings-weeks"))
+    """Land the raw postings as weekly snapshot partitions in a fresh folder and read them back.
+
+    Fails if a week holds fewer or more rows than were written.
+    """
+    raw = read_table(spark, base_dir, "job_postings")
+    stored = write_week_snapshots(raw, scratch_path(spark, "postings-weeks"))
+    wrong = [r["week"] for r in compare_week_counts(raw, stored).filter("not match").collect()]
+    if wrong:
+        raise ValueError(f"weeks stored incompletely: {wrong}")
     return stored.select(*SNAPSHOT_COLUMNS)
 
 

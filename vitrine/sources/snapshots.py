@@ -49,6 +49,13 @@ def next_version(spark: SparkSession, root: str) -> str:
     return os.path.join(root, f"version={(v[-1] + 1) if v else 1}")
 
 
+def replace_table(df: DataFrame, root: str) -> DataFrame:
+    """Store ``df`` as the newest version of the table under ``root`` and read it back; readers of older ones go on."""
+    path = next_version(df.sparkSession, root)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # ---------------------------------------------------------------- reading snapshots
 
 # Period at the end of a snapshot file or folder name: ISO week (2026_W27),
@@ -99,7 +106,7 @@ def compare_week_counts(rows: DataFrame, stored: DataFrame, week_col: str = "sna
     """Rows per week in the input and in the stored folder, for the weeks written."""
     a = rows.groupBy(F.col(week_col).alias("week")).agg(F.count(F.lit(1)).alias("input_rows"))
     b = stored.groupBy(F.col("_written_week").alias("week")).agg(F.count(F.lit(1)).alias("stored_rows"))
-    return a.join(b, "week", "left").withColumn("match", F.col("input_rows") == F.col("stored_rows"))
+    return a.join(b, "week", "left").withColumn("match", F.col("input_rows").eqNullSafe(F.col("stored_rows")))
 
 
 # ---------------------------------------------------------------- upsert

@@ -1,160 +1,40 @@
-"""Visit sessions kept current from the activity stream with Structured Streaming.
+"""Visit sessions over the activity stream, whatever the order in which events arrive.
 
-The stream reads event files as they land, drops repeated event ids within
-the watermark, and keeps each user's open sessions in state with
-``applyInPandasWithState``.  Spark's own session window only emits a session
-once the watermark has passed it, so the visits still open at the end of the
-input would never appear; the stateful operator instead emits every session
-it touched in a micro-batch (update mode) and drops a session from state once
-the watermark is a full gap past its end.
-
-Within a micro-batch a user's events arrive in Arrow chunks in no particular
-order.  Each chunk is sessionised on its own (sorted, vectorised), and the
-chunk's sessions are merged with the open sessions in state as time
-intervals, so the result does not depend on chunk order and a user's events
-are never gathered into one frame.
-
-Each micro-batch writes its rows to its own folder under the output path
-(named by batch id, so a replayed batch rewrites the same folder); readers
-keep the newest version of each session.  State and progress live in the
-checkpoint folder, so a restart neither loses nor splits a session.
+The stream appends every usable event to a table as its files land.  Sessions
+are cut when they are read, over all events stored so far: an event that
+arrives days late can still open, extend or join sessions, which state kept
+behind a watermark would not allow.  The checkpoint records which files the
+table already holds, so a restart neither loses nor repeats an event.
 """
 
 from __future__ import annotations
 
-import json
-import os
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vitrine.plans.activity import SESSION_GAP_MINUTES
+from vitrine.plans.activity import sessions
 from vitrine.session import scratch_path
-from vitrine.sources.tables import SCHEMAS
-
-WATERMARK = "1 hour"
-
-SESSION_SCHEMA = ("user_id bigint, session_start timestamp, session_end timestamp, "
-                  "n_events bigint, n_views bigint, n_types int")
-STATE_SCHEMA = "sessions string"
-
-_GAP_US = SESSION_GAP_MINUTES * 60 * 1_000_000
-
-
-def _chunk_sessions(pdf: pd.DataFrame) -> list[dict]:
-    """Sessions of one chunk of a user's events, as interval records (times in microseconds).
-
-    Vectorised: sort once, flag gaps over the limit, and reduce each run of
-    events with ``reduceat``; only the per-session type sets are built in
-    Python, one small set per session.
-    """
-    ts_all = pdf["ts"].astype("datetime64[us]").astype("int64").to_numpy()
-    order = np.argsort(ts_all, kind="stable")
-    ts = ts_all[order]
-    types = pdf["event_type"].to_numpy(dtype=object)[order]
-    new = np.ones(len(ts), dtype=bool)
-    new[1:] = np.diff(ts) > _GAP_US
-    first = np.flatnonzero(new)
-    stop = np.append(first[1:], len(ts))
-    views = np.add.reduceat((types == "view").astype(np.int64), first)
-    return [{"start": int(ts[a]), "end": int(ts[b - 1]), "n": int(b - a), "views": int(v),
-             "types": sorted({t for t in types[a:b] if t is not None})}
-            for a, b, v in zip(first.tolist(), stop.tolist(), views.tolist())]
-
+from vitrine.sources.tables import SCHEMAS, table_path
 
-def merge_intervals(sessions: list[dict]) -> list[dict]:
-    """Merge sessions that lie within one gap of each other."""
-    merged: list[dict] = []
-    for s in sorted(sessions, key=lambda s: s["start"]):
-        if merged and s["start"] - merged[-1]["end"] <= _GAP_US:
-            m = merged[-1]
-            m["end"] = max(m["end"], s["end"])
-            m["n"] += s["n"]
-            m["views"] += s["views"]
-            m["types"] = sorted(set(m["types"]) | set(s["types"]))
-        else:
-            merged.append(dict(s))
-    return merged
 
-
-def _rows(user_id, sessions: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame({
-        "user_id": [user_id] * len(sessions),
-        "session_start": pd.to_datetime([s["start"] for s in sessions], unit="us", utc=True),
-        "session_end": pd.to_datetime([s["end"] for s in sessions], unit="us", utc=True),
-        "n_events": [s["n"] for s in sessions],
-        "n_views": [s["views"] for s in sessions],
-        "n_types": [len(s["types"]) for s in sessions]})
-
-
-def _update_sessions(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    user_id = key[0]
-    if state.hasTimedOut:
-        state.remove()
-        return
-    sessions = json.loads(state.get[0]) if state.exists else []
-    for pdf in chunks:
-        if len(pdf):
-            sessions = merge_intervals(sessions + _chunk_sessions(pdf))
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    still_open = [s for s in sessions if s["end"] + _GAP_US >= watermark_us]
-    yield _rows(user_id, sessions)
-    if still_open:
-        state.update((json.dumps(still_open),))
-        state.setTimeoutTimestamp(max(s["end"] for s in still_open) // 1000 + _GAP_US // 1000 + 1)
-    else:
-        state.remove()
-
-
-def session_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """Streaming session updates over the event files at ``source``."""
+def run_sessions(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None = None) -> None:
+    """Append the events of every file that has landed since the last run, then stop."""
     reader = spark.readStream.schema(SCHEMAS["events"])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    ev = (reader.parquet(source)
-          .withColumn("ts", F.col("ts").cast("timestamp"))
-          .filter(F.col("ts").isNotNull())
-          .withWatermark("ts", WATERMARK)
-          .dropDuplicatesWithinWatermark(["event_id"]))
-    return ev.select("user_id", "ts", "event_type").groupBy("user_id").applyInPandasWithState(
-        _update_sessions, SESSION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
-
-
-def run_sessions(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                 max_files: int | None = None) -> None:
-    """Process every file that has landed (available-now trigger) and stop."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
-
-    query = (session_stream(spark, source, max_files).writeStream
-             .outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(write_batch)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    events = reader.parquet(source).select("event_id", F.col("ts").cast("timestamp").alias("ts"), "user_id", "event_type")
+    (events.filter("ts is not null and user_id is not null").writeStream.format("parquet")
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_dir).awaitTermination())
 
 
 def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current sessions: the newest written version of each (user, session start)."""
-    versions = spark.read.parquet(out_dir)
-    w = Window.partitionBy("user_id", "session_start").orderBy(F.col("batch").desc())
-    newest = versions.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-    return newest.select("user_id", "session_start", "session_end", "n_events", "n_views", "n_types")
+    """Sessions of all events stored so far."""
+    return sessions(spark.read.schema("event_id bigint, ts timestamp, user_id bigint, event_type string").parquet(out_dir))
 
 
 def visit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the session stream over the landed activity events and return the current sessions.
-
-    Output and stream state go to a fresh folder under the session's
-    checkpoint folder.
-    """
+    """Run the stream over the landed activity events into a fresh table and return its sessions."""
     run = scratch_path(spark, "visit-sessions")
-    out_dir, checkpoint = os.path.join(run, "sessions"), os.path.join(run, "state")
     # Event files land next to each other as events*.parquet; the glob picks up new ones.
-    run_sessions(spark, os.path.join(base_dir, "events*.parquet"), out_dir, checkpoint)
-    return read_sessions(spark, out_dir)
+    run_sessions(spark, table_path(base_dir, "events*"), f"{run}/events", f"{run}/state")
+    return read_sessions(spark, f"{run}/events")
