@@ -503,16 +503,19 @@ def reconcile_feeds(a: DataFrame, b: DataFrame, max_days: int = 1) -> DataFrame:
 
     Each feed has (id, team1, team2, match_date).  A pair of rows is a match
     when both pick each other as the closest date (ties by smaller id), so a
-    rematch never pairs twice.  Unmatched rows of both feeds are kept.
+    rematch never pairs twice.  Unmatched rows of both feeds are kept; so are
+    fixtures whose teams are still placeholders, which name no pair yet.
     """
     def keyed(df: DataFrame, p: str) -> DataFrame:
         k1, k2 = team_key(F.col("team1")), team_key(F.col("team2"))
+        known = ~(is_placeholder(F.col("team1")) | is_placeholder(F.col("team2")))
         return df.select(F.col("id").alias(f"{p}_id"), F.col("team1").alias(f"{p}_team1"),
                          F.col("team2").alias(f"{p}_team2"), F.col("match_date").alias(f"{p}_date"),
-                         F.least(k1, k2).alias("_lo"), F.greatest(k1, k2).alias("_hi"))
+                         F.when(known, F.least(k1, k2)).alias("_lo"), F.when(known, F.greatest(k1, k2)).alias("_hi"))
     ka, kb = keyed(a, "a"), keyed(b, "b")
-    cand = ka.join(kb, ["_lo", "_hi"]).filter(
-        F.abs(F.datediff("a_date", "b_date")) <= max_days)
+    # Each row of one feed stands on every date it may match, so the date is part of the join key.
+    near = F.explode(F.sequence(F.date_sub("b_date", max_days), F.date_add("b_date", max_days)))
+    cand = ka.withColumn("_on", F.col("a_date")).join(kb.withColumn("_on", near), ["_lo", "_hi", "_on"])
     gap = F.abs(F.datediff("a_date", "b_date"))
     best_a = Window.partitionBy("a_id").orderBy(gap, F.col("b_id"))
     best_b = Window.partitionBy("b_id").orderBy(gap, F.col("a_id"))

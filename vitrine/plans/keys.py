@@ -55,7 +55,9 @@ def ranking_growth(stock: DataFrame, as_of: str = "2026-08", lookback: int = 4,
     periods = chosen.select(F.inline(F.array(
         F.struct(F.col("now").alias("_snap"), F.lit(True).alias("_is_now")),
         F.struct(F.col("prior").alias("_snap"), F.lit(False).alias("_is_now")))))
-    both = stock.join(F.broadcast(periods), stock["_snapshot"] == periods["_snap"])
+    # The literal bound reaches the Parquet scan, so older snapshots are never read.
+    recent = stock.filter((F.col("_snapshot") >= _month_minus(as_of, lookback - 1 + months)) & (F.col("_snapshot") <= as_of))
+    both = recent.join(F.broadcast(periods), recent["_snapshot"] == periods["_snap"])
     is_now = F.col("_is_now")
     per = (both.groupBy("ISPB").agg(
         F.sum(F.when(is_now, F.col("qtdChaves"))).alias("keys_now"),

@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.calendar import named_period
 from vitrine.functions.numeric import growth_pct, round_half_away
 from vitrine.operators.core import rank_in_parts
 from vitrine.session import scratch_path
@@ -311,6 +312,14 @@ def unwrap_envelopes(docs: DataFrame, text_col: str = "payload") -> DataFrame:
     return rows.unionByName(failed)
 
 
+def unwrap_headed_lists(docs: DataFrame, text_col: str = "payload") -> DataFrame:
+    """Long rows from lists of ``{"V": value, "D2N": named period}``; the heading and missing values give none."""
+    items = docs.select("kpi_id", "area", F.explode(F.from_json(text_col, "array<struct<V: string, D2N: string>>")).alias("e"))
+    return items.select("kpi_id", "area", named_period(F.col("e.D2N")).alias("data_referencia"),
+                        F.col("e.V").try_cast("double").alias("valor")).filter(
+        "data_referencia is not null and valor is not null")
+
+
 # Reference SQL (DuckDB) for the silver series.
 MACRO_SILVER_SERIES_SQL = """
 SELECT kpi_id, area, data_referencia, MIN(valor) AS value, CAST(COUNT(DISTINCT fonte) AS INTEGER) AS n_sources

@@ -1,11 +1,11 @@
 """CSV members of ZIP archives, aggregated without unpacking to disk.
 
-Each archive is one row of Spark's ``binaryFile`` source, so archives are
-spread across tasks.  Inside a task the CSV member is streamed out of the
+Archives come as rows, for instance from Spark's ``binaryFile`` source, so they
+are spread across tasks.  Inside a task the CSV member is streamed out of the
 in-memory archive in chunks; each chunk is reduced to partial sums per key
 right away, so only partial aggregates leave the task.  Spark then shuffles
-those partials by key and finishes the sums.  One archive must fit in a task
-(the ``binaryFile`` source caps a file at 2 GB).
+those partials by key and finishes the sums.  A row holds one archive, which
+limits an archive to 2 GB.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MISSING_KEY = "—"
@@ -46,17 +46,16 @@ def _partial_sums(keys: list[str], measures: list[str], member_suffix: str, sep:
     return run
 
 
-def aggregate_zipped_csv(spark: SparkSession, path: str, keys: list[str], measures: list[str],
+def aggregate_zipped_csv(files: DataFrame, keys: list[str], measures: list[str],
                          member_suffix: str = ".csv", sep: str = ";", encoding: str = "latin-1",
                          chunk_rows: int = 500_000) -> DataFrame:
-    """Sums of ``measures`` per ``keys`` over the CSV members of every archive at ``path``.
+    """Sums of ``measures`` per ``keys`` over the CSV members of every archive in ``content``.
 
     Keys are trimmed text with missing or empty values shown as ``—``;
     unreadable or empty measures count as 0.
     """
     schema = ", ".join([f"`{k}` string" for k in keys] + [f"`{m}` bigint" for m in measures])
-    files = spark.read.format("binaryFile").load(path).select("content")
-    partial = files.mapInPandas(_partial_sums(keys, measures, member_suffix, sep, encoding, chunk_rows), schema)
+    partial = files.select("content").mapInPandas(_partial_sums(keys, measures, member_suffix, sep, encoding, chunk_rows), schema)
     return partial.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
 
 
@@ -64,6 +63,6 @@ VOTER_KEYS = ["uf", "genero", "faixa_etaria", "grau_instrucao", "cor_raca", "obr
 VOTER_MEASURES = ["qt_eleitores", "qt_biometria", "qt_deficiencia"]
 
 
-def voter_totals_from_archives(spark: SparkSession, path: str) -> DataFrame:
+def voter_totals_from_archives(files: DataFrame) -> DataFrame:
     """Voter-roll totals per state and profile from zipped CSV extracts."""
-    return aggregate_zipped_csv(spark, path, VOTER_KEYS, VOTER_MEASURES)
+    return aggregate_zipped_csv(files, VOTER_KEYS, VOTER_MEASURES)

@@ -13,6 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import stored
+
 POSTING = ["source", "company_slug", "job_id"]
 
 
@@ -167,18 +169,19 @@ def publish_if_changed(candidate: DataFrame, root: str, run_ts: str, ignore: tup
     report.  Returns one row: written, reason, n_rows.
     """
     spark = candidate.sparkSession
-    stamped = candidate.withColumn("updated_at", F.lit(run_ts))
+    # Computed once, then counted, compared and published from storage.
+    stamped = stored(candidate.withColumn("updated_at", F.lit(run_ts)), "candidate")
     cols = [c for c in stamped.columns if c not in ignore]
-    n_rows = candidate.count()
+    n_rows = stamped.count()
     current = latest_version(spark, root)
     if n_rows == 0:
         written, reason = False, "empty"
     elif current is None:
         written, reason = True, "new"
     else:
-        stored = spark.read.parquet(current).select(*cols)
+        published = spark.read.parquet(current).select(*cols)
         mine = stamped.select(*cols)
-        same = mine.exceptAll(stored).isEmpty() and stored.exceptAll(mine).isEmpty()
+        same = mine.exceptAll(published).isEmpty() and published.exceptAll(mine).isEmpty()
         written, reason = (False, "unchanged") if same else (True, "changed")
     if written:
         stamped.write.mode("errorifexists").parquet(next_version(spark, root))

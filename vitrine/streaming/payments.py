@@ -29,6 +29,8 @@ from vitrine.session import scratch_path
 from vitrine.sources.tables import SCHEMAS
 
 KEYS = ["ispb", "Data"]
+# Tasks that share the rows of one month.
+WRITERS = 4
 STORED = ["ispb", "Data", "Quantidade", "Total", "_source_file"]
 
 
@@ -52,9 +54,8 @@ def append_unseen(batch: DataFrame, batch_id: int, table: str) -> None:
     if _exists(spark, table):
         stored = spark.read.parquet(table).filter(F.col("batch") < batch_id).select(*KEYS, "month")
         rows = rows.join(stored, KEYS + ["month"], "left_anti")
-    # One file per month and batch: a month holds at most one row per
-    # institution and day, so no month partition grows beyond that.
-    (rows.withColumn("batch", F.lit(batch_id)).repartition("month")
+    # Spread by institution too, so that a month is written by several tasks.
+    (rows.withColumn("batch", F.lit(batch_id)).repartition("month", F.pmod(F.xxhash64("ispb"), F.lit(WRITERS)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month", "batch").parquet(table))
 
