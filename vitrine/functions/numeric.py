@@ -32,14 +32,3 @@ def nan_to_null(col: Column | str) -> Column:
     """NaN compares above every number in Spark; treat it as missing instead."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
-
-
-def parse_locale_number(col: Column | str) -> Column:
-    """Read ``8.000,00`` as 8000.0: drop thousands dots, comma is the decimal point.
-
-    Unreadable text gives null.  So does text that already uses a decimal
-    point (``12500.50`` reads as 1250050), as the registry rules require.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    cleaned = F.regexp_replace(F.regexp_replace(F.trim(c), r"\.", ""), ",", ".")
-    return F.when(cleaned.rlike(r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), cleaned.try_cast("double"))

@@ -81,18 +81,6 @@ def rank_in_parts(df: DataFrame, coarse: Sequence[str], fine: Sequence[Column],
     return df.join(groups, list(coarse)).select(*df.columns, (F.col("_before") + within).alias(rank_col))
 
 
-def share_of_total(df: DataFrame, measure: str, keys: Sequence[str] = (), digits: int = 1,
-                   out: str = "pct") -> DataFrame:
-    """Add ``measure`` as a percentage of its total within ``keys`` groups.
-
-    Runs on an already aggregated frame; the total is a window over that
-    small frame (or a one-row aggregate cross-attached when no keys).
-    """
-    w = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    total = F.sum(F.col(measure)).over(w)
-    return df.withColumn(out, F.round(F.try_divide(F.col(measure) * F.lit(100.0), total.cast("double")), digits))
-
-
 def union_sources(frames: Sequence[DataFrame | None]) -> DataFrame:
     """Bag union of the sources that exist, aligned by column name.
 

@@ -538,11 +538,6 @@ def candidate_monthly_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_pivot(clean, first_round_average(clean))
 
 
-def wide_monthly_pivot(long: DataFrame, candidates: list[str]) -> DataFrame:
-    """Wide form of :func:`monthly_pivot`: one column per listed candidate, gaps null."""
-    return long.groupBy("uf", "cargo", "month").pivot("candidate", candidates).agg(F.first("mean"))
-
-
 def leader_margins(first_round: DataFrame) -> DataFrame:
     """Leader, runner-up, margin and map intensity per contest."""
     w = Window.partitionBy("uf", "cargo").orderBy(F.col("mean").desc(), F.col("candidate").asc())
