@@ -125,6 +125,16 @@ def test_article_text_keeps_the_article_only():
     assert article_text.article_text("<article class='post author-ana'><p>a<p>b") == "a\n\nb"
 
 
+def test_article_text_without_article_elements():
+    words = "A paragraph that is long enough to count as text of the page. "
+    body, menu = f"<p>{words * 2}</p>" * 3, "<ul>" + "<li><a href=x>Menu entry</a></li>" * 9 + "</ul>"
+    want = "\n\n".join(["Title", *[(words * 2).strip()] * 3])
+    for html in (f"<body><div>{menu}</div><div><h1>Title</h1>{body}</div><div>All rights reserved</div></body>",
+                 f"<body><h1>Title</h1><div class=entry>{body}</div><section id=replies>{body * 4}</section></body>",
+                 f"<div id=text><h1>Title</h1>{body}</div><div id=rightSidebar>{body * 4}</div><div class=adSlot>{words}</div>"):
+        assert article_text.article_text(html) == want
+
+
 @pytest.mark.parametrize("most_pieces", [5_000, 1])
 def test_repeated_passages_equal_brute_force(odd_docs, no_docs, most_pieces):
     seen: dict[bytes, int] = {}
@@ -227,6 +237,9 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
         for _ in range(rng.randint(0, 6) if i < 200 else 0):
             words[rng.randrange(len(words))] = f"edit{rng.randrange(9999)}"
         rows.append((i, " ".join(words)))
+    # Beginnings of one text, each linked with those of nearly its length only.
+    long_text = prose(12, 400).split()
+    rows += [(300 + k, " ".join(long_text[:n])) for k, n in enumerate(range(399, 10, -7))]
 
     def shingles(text):
         words = text.lower().split()

@@ -2,10 +2,12 @@
 
 A page becomes a small tree of elements.  Every element gets its characters
 per tag, scaled down where links hold much of its text.  The element whose
-children's densities sum up highest is the core of the article.  The lowest
-density on its way up to ``body`` is the threshold: neighbours of that path
-that reach it belong to the article too, sparser ones do not.  Where the core
-lies inside an ``article`` or ``main`` element, that whole element is taken.
+children's densities sum up highest is the core of the article.  The path from
+there up to ``body`` sets the thresholds: a neighbour of the path belongs to
+the article if it has at least a third of the unlinked text per tag that the
+path has below it, or if it is a heading.
+Where the core lies inside an ``article`` or ``main`` element, that whole
+element is taken.
 
 Menus, page headers and footers, side bars, notices, adverts, forms, scripts,
 styles and reader comments are left out by element, role and class name before
@@ -39,10 +41,10 @@ SPACES = frozenset("br td th option".split())
 NOT_TEXT = frozenset("""head script style noscript template nav header footer aside form button select textarea iframe
     object svg canvas audio video dialog menu""".split())
 NOISE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu form".split())
-NOISE_NAMES = frozenset("""ad ads advert adverts advertisement adbox banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pager pagination
-    popup promo promoted related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget
-    widgets""".split())
+NOISE_NAMES = frozenset("""ad ads adsbygoogle adsense advert adverts advertisement adbox banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice
+    notices pager pagination popup promo promoted related replies respond share sharing sidebar social sponsor sponsored
+    subscribe toolbar widget widgets""".split())
 # A class such as "has-sidebar" describes a neighbour, not the element itself.
 ABOUT_OTHERS = frozenset("has with without no open closed".split())
 HOLDERS = frozenset("html body main article".split())
@@ -51,7 +53,10 @@ ENDS = {**{tag: ({"p"}, frozenset({"td", "th", "button"})) for tag in BLOCKS - {
         "li": ({"li", "p"}, frozenset({"ul", "ol"})), "dt": ({"dt", "dd", "p"}, frozenset({"dl"})),
         "dd": ({"dt", "dd", "p"}, frozenset({"dl"})), "tr": ({"tr", "td", "th"}, frozenset({"table"})),
         "td": ({"td", "th"}, frozenset({"tr", "table"})), "th": ({"td", "th"}, frozenset({"tr", "table"}))}
-WORDS = re.compile(r"[^a-z0-9]+")
+NEIGHBOUR_SHARE = 1 / 3
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Joints between the words of a class name: "right-sidebar", "right_sidebar" or "rightSidebar".
+JOINTS = re.compile(r"[^A-Za-z0-9]+|(?<=[a-z0-9])(?=[A-Z])")
 
 
 def is_noise(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -64,8 +69,8 @@ def is_noise(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if name == "hidden" or name == "role" and (value or "").lower() in NOISE_ROLES:
             return True
         if name in ("class", "id"):
-            for label in (value or "").lower().split():
-                words = set(WORDS.split(label))
+            for label in (value or "").split():
+                words = set(JOINTS.sub(" ", label).lower().split())
                 if words & NOISE_NAMES and not words & ABOUT_OTHERS:
                     return True
     return False
@@ -123,8 +128,13 @@ class Page(HTMLParser):
             self.pieces.append((self.stack[-1], data))
 
 
-def densities(page: Page) -> list[float]:
-    """Composite text density of every element: characters per tag, lowered by the share of link text."""
+def densities(page: Page) -> tuple[list[float], list[float]]:
+    """Two densities of every element.
+
+    The composite one is characters per tag, lowered by the share of link
+    text; it grows with an element's size.  The plain one is unlinked
+    characters per tag.
+    """
     n = len(page.tags)
     chars, tags, link_chars, link_tags = [0] * n, [0] * n, [0] * n, [0] * n
     in_link = [False] * n
@@ -150,12 +160,12 @@ def densities(page: Page) -> list[float]:
             continue
         base = log(c / max(c - lc, 1) * lc + shared * c + e)
         out.append(c / max(t, 1) * max(log(c / max(lc, 1) * max(t, 1) / max(lt, 1)), 0.0) / log(base + e - 1))
-    return out
+    return out, [(c - lc) / max(t, 1) for c, lc, t in zip(chars, link_chars, tags, strict=True)]
 
 
 def article_elements(page: Page) -> set[int]:
     """Topmost elements that make up the article."""
-    density = densities(page)
+    density, plain = densities(page)
     sums, children = [0.0] * len(density), [[] for _ in density]
     for i in range(1, len(density)):
         if not page.noise[i]:
@@ -170,9 +180,12 @@ def article_elements(page: Page) -> set[int]:
         if inside:
             return {inside[-1]}
     page_body = next((k for k, i in enumerate(path) if page.tags[i] == "body"), len(path) - 1)
-    path = path[:page_body + 1]
-    threshold = min(density[i] for i in path)
-    return {core} | {c for i in path[1:] for c in children[i] if c not in path and density[c] >= threshold}
+    chosen, least = {core}, plain[core]
+    for below, above in zip(path[:page_body], path[1:page_body + 1], strict=True):
+        least = min(least, plain[below])
+        chosen |= {c for c in children[above] if c != below and (
+            plain[c] >= NEIGHBOUR_SHARE * least or page.tags[c] in HEADINGS)}
+    return chosen
 
 
 def article_text(html: str | None) -> str:
