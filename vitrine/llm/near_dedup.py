@@ -3,16 +3,17 @@
 Documents with identical sets are collapsed first.  The rest meet in tiles: a
 tile holds the documents that agree on three minimum hashes.  With 32 tiles a
 document, a pair at the limit of 0.8 meets in none with a probability of
-1e-10; closer pairs even less.  Inside a tile, pairs are limited to one size
-band (the smaller set has at least 0.8 times the elements of the larger), and
-a 512-bit parity signature bounds the overlap from above: every shingle that
-only one side has flips one bit.  What passes is decided by the exact
-intersection of the two sorted shingle arrays.
+1e-10; closer pairs even less.  Tiles are banded by set size: a set is compared
+with those of its own band and the next larger one, since the smaller of two
+linked sets has at least 0.8 times the elements of the larger.  A 512-bit
+parity signature bounds the overlap from above: every shingle that only one
+side has flips one bit.  What passes is decided by the exact intersection of
+the two sorted shingle arrays.
 
 A tile never lists all its pairs.  First each document is compared with the
 tile's smallest one, which is linear and settles groups of copies of any size.
-Then only documents of one tile that are still in different components are
-compared with each other.
+Then only documents of one tile and band that are still in different
+components are compared with each other.
 
 Defined results for odd input: a document without words has an empty set and
 no links; with fewer than five words the whole sequence is its one shingle;
@@ -23,6 +24,7 @@ columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +41,8 @@ SHINGLE_WORDS = 5
 TILES = 32
 AGREE = 3
 SIGNATURE_BITS = 512
+# Largest set of a band over its smallest: a little more than two linked sets can differ by.
+BAND_WIDTH = 1.26
 # Shingles hashed together: small enough for the processor's cache.
 HASHED_TOGETHER = 1 << 16
 
@@ -168,9 +172,11 @@ def link_documents(docs: DataFrame) -> DataFrame:
     mixed = placed.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                        F.count("*").alias("size")).filter("low < high and size > 2").select("tile")
     rest = stored(placed.join(mixed, "tile").join(facts, "id").select("tile", "id", "hub", "root", "n", "bits"), "tiles")
-    across = rest.alias("x").join(rest.alias("y"), (F.col("x.tile") == F.col("y.tile")) & (
-        F.col("x.root") != F.col("y.root")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.id") != F.col("x.hub")) & may_link(
-        "x", "y"))
+    band = F.floor(F.log("n") / math.log(BAND_WIDTH))
+    smaller, larger = rest.withColumn("band", band), rest.withColumn("band", F.explode(F.array(band, band - 1)))
+    across = smaller.alias("x").join(larger.alias("y"), F.expr(
+        "x.tile = y.tile and x.band = y.band and x.root != y.root and x.id != x.hub and y.id != y.hub "
+        "and (x.n < y.n or x.n = y.n and x.id < y.id)") & may_link("x", "y"))
     second = exact_links(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets)
     roots = connected_components(first.union(second))
 
