@@ -135,6 +135,23 @@ def test_article_text_without_article_elements():
         assert article_text.article_text(html) == want
 
 
+def test_article_text_survives_markup_around_it():
+    words = "A paragraph that is long enough to count as text of the page."
+    body, want = f"<p>{words}</p>" * 3, "\n\n".join(["Title", *[words] * 3])
+    widgets = "".join(f'<div class="elementor-element elementor-widget elementor-widget-text"><div class="elementor-widget-container">'
+                      f"{part}</div></div>" for part in ("<h1>Title</h1>", *[f"<p>{words}</p>"] * 3))
+    comments = f"<div class=comments><h3>Comments</h3>{body * 4}</div>"
+    for html in (f"<body>{widgets}</body>", f"<body><article>{widgets}</article>{comments}</body>",
+                 f"<body><form id=aspnetForm role=form><div><h1>Title</h1>{body}</div><div class=sidebar>{words}</div></form></body>",
+                 f"<body><form><article><h1>Title</h1>{body}</article></form>{comments}</body>",
+                 f"<body><div class='page menu-left'><h1>Title</h1>{body}</div></body>",
+                 f"<html><head><title>Name</title><meta charset=utf-8><body><h1>Title</h1>{body}",
+                 f"<html><head><title>Name</title><script>x</script><h1>Title</h1>{body}"):
+        assert article_text.article_text(html) == want
+    assert article_text.article_text("<head><title>Name</title>Only text") == "Only text"
+    assert article_text.article_text(f"<div class=post>{body}</div><div class=comments>{body * 4}</div>") == want[7:]
+
+
 @pytest.mark.parametrize("most_pieces", [5_000, 1])
 def test_repeated_passages_equal_brute_force(odd_docs, no_docs, most_pieces):
     seen: dict[bytes, int] = {}

@@ -12,11 +12,14 @@ element is taken.
 Menus, page headers and footers, side bars, notices, adverts, forms, scripts,
 styles and reader comments are left out by element, role and class name before
 densities are computed.  Class names are compared word by word, and never for
-the elements that hold the page or the article.
+the elements that hold the page or the article.  Forms and class names are
+only a hint: an element they point at stays if it holds ``main`` or a titled
+``article``, or most of the page's unlinked text together with its title.
 
 Defined results for odd input: a null or empty page, or one without text, has
 an empty text; end tags that were never opened are ignored and open elements
-end with the page; repeated rows each get their own row; an empty table gives
+end with the page, but ``head`` ends where the first element or text of the body
+starts; repeated rows each get their own row; an empty table gives
 an empty result; other columns are ignored.
 """
 
@@ -38,16 +41,21 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
     footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody tfoot thead tr
     ul""".split())
 SPACES = frozenset("br td th option".split())
-NOT_TEXT = frozenset("""head script style noscript template nav header footer aside form button select textarea iframe
+NOT_TEXT = frozenset("""head script style noscript template nav header footer aside button select textarea iframe
     object svg canvas audio video dialog menu""".split())
-NOISE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu form".split())
+NOISE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu".split())
 NOISE_NAMES = frozenset("""ad ads adsbygoogle adsense advert adverts advertisement adbox banner breadcrumb breadcrumbs comment
     comments consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice
     notices pager pagination popup promo promoted related replies respond share sharing sidebar social sponsor sponsored
-    subscribe toolbar widget widgets""".split())
+    subscribe toolbar""".split())
+# Page builders call every block a widget; only an area of widgets is a side bar.
+WIDGET_AREA = frozenset({"widget", "area"})
+# Reader comments are often longer than the article.
+READER_NAMES = frozenset("comment comments disqus replies respond".split())
 # A class such as "has-sidebar" describes a neighbour, not the element itself.
 ABOUT_OTHERS = frozenset("has with without no open closed".split())
 HOLDERS = frozenset("html body main article".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # An element of the first kind ends an open one of the second, unless one of the third lies between.
 ENDS = {**{tag: ({"p"}, frozenset({"td", "th", "button"})) for tag in BLOCKS - {"html", "body"}},
         "li": ({"li", "p"}, frozenset({"ul", "ol"})), "dt": ({"dt", "dd", "p"}, frozenset({"dl"})),
@@ -61,19 +69,28 @@ JOINTS = re.compile(r"[^A-Za-z0-9]+|(?<=[a-z0-9])(?=[A-Z])")
 
 def is_noise(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
     """Whether an element is known not to belong to an article."""
-    if tag in NOT_TEXT:
-        return True
+    return tag in NOT_TEXT or tag not in HOLDERS and any(
+        name == "hidden" or name == "role" and (value or "").lower() in NOISE_ROLES for name, value in attrs)
+
+
+def noise_hint(tag: str, attrs: list[tuple[str, str | None]]) -> str | None:
+    """What speaks against an element: ``readers`` or ``name`` for its class names, ``form``, or nothing."""
     if tag in HOLDERS:
-        return False
+        return None
+    hint = "form" if tag == "form" else None
     for name, value in attrs:
-        if name == "hidden" or name == "role" and (value or "").lower() in NOISE_ROLES:
-            return True
-        if name in ("class", "id"):
+        if name == "role" and (value or "").lower() == "form":
+            hint = hint or "form"
+        elif name in ("class", "id"):
             for label in (value or "").split():
                 words = set(JOINTS.sub(" ", label).lower().split())
-                if words & NOISE_NAMES and not words & ABOUT_OTHERS:
-                    return True
-    return False
+                if words & ABOUT_OTHERS:
+                    continue
+                if words & READER_NAMES:
+                    return "readers"
+                if words & NOISE_NAMES or words >= WIDGET_AREA:
+                    hint = "name"
+    return hint
 
 
 class Page(HTMLParser):
@@ -84,10 +101,15 @@ class Page(HTMLParser):
         self.tags, self.parents, self.noise = ["html"], [-1], [False]
         self.stack, self.opened = [0], Counter()
         self.pieces: list[tuple[int, str | None]] = []  # element and text; None ends a block
+        self.hints: dict[int, str] = {}
         self.feed(html)
         self.close()
+        if self.hints:
+            self.weigh_hints()
 
     def handle_starttag(self, tag, attrs):
+        if self.opened["head"] and (tag == "body" or tag not in IN_HEAD and self.tags[self.stack[-1]] == "head"):
+            self.handle_endtag("head")
         if tag in ENDS:
             ended, walls = ENDS[tag]
             if any(self.opened[x] for x in ended):
@@ -105,6 +127,8 @@ class Page(HTMLParser):
         self.tags.append(tag)
         self.parents.append(self.stack[-1])
         self.noise.append(self.noise[self.stack[-1]] or is_noise(tag, attrs))
+        if not self.noise[-1] and (hint := noise_hint(tag, attrs)):
+            self.hints[len(self.tags) - 1] = hint
         if tag not in VOID:
             self.stack.append(len(self.tags) - 1)
             self.opened[tag] += 1
@@ -124,9 +148,40 @@ class Page(HTMLParser):
         del self.stack[depth:]
 
     def handle_data(self, data):
+        if self.tags[self.stack[-1]] == "head" and data.strip():
+            self.handle_endtag("head")
         if not self.noise[self.stack[-1]]:
             self.pieces.append((self.stack[-1], data))
 
+    def weigh_hints(self) -> None:
+        """Make noise of the elements with a hint, except those that hold the article."""
+        n = len(self.tags)
+        in_link, plain = [False] * n, [0] * n
+        title, article = [len(HEADINGS) + 1] * n, [False] * n  # highest heading inside; main or a titled article inside
+        for i in range(1, n):
+            in_link[i] = self.tags[i] == "a" or in_link[self.parents[i]]
+        for node, text in self.pieces:
+            if text and not in_link[node]:
+                plain[node] += len(text.strip())
+        for i in range(n - 1, 0, -1):
+            tag, up = self.tags[i], self.parents[i]
+            if tag in HEADINGS:
+                title[i] = int(tag[1])
+            article[i] = article[i] or tag == "main" or tag == "article" and title[i] == 1
+            plain[up] += plain[i]
+            # An article's own header holds its title.
+            if not self.noise[i] or self.noise[up] or tag == "header" and self.tags[up] == "article":
+                title[up] = min(title[up], title[i])
+                article[up] = article[up] or article[i]
+        for i in range(1, n):
+            hint = self.hints.get(i)
+            if self.noise[self.parents[i]]:
+                self.noise[i] = True
+            elif hint and not article[i]:
+                titled = hint == "form" or title[i] == (1 if hint == "readers" else title[0])
+                self.noise[i] = not (titled and 2 * plain[i] > plain[0])
+        self.pieces = [(node, text) for node, text in self.pieces if text is None or not self.noise[node]]
+
 
 def densities(page: Page) -> tuple[list[float], list[float]]:
     """Two densities of every element.
