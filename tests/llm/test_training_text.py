@@ -89,6 +89,22 @@ def test_secret_spans(spark, no_docs):
     assert secrets.find_secrets(no_docs).count() == 0
 
 
+def test_random_keys_of_every_alphabet_are_found(spark):
+    rng, lower, upper = random.Random(5), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    kinds = [(lower + "0123456789", 16), (lower + "0123456789", 24), (lower + "0123456789", 32), (upper + "234567", 24),
+             (upper + "234567", 32), ("0123456789abcdef", 20), (lower + upper + "0123456789", 20),
+             (lower + upper + "0123456789+/", 40)]
+    # Made-up keys, 300 of each kind.
+    rows = [(k, "?id=" + "".join(rng.choices(letters, k=n)) + " end") for k, (letters, n) in enumerate(kinds) for _ in range(300)]
+    words = ["/usr/local/share/python3/site-packages", "/src/main/java/MyClassName", "my-first-post-of-2024", "-" * 20_000,
+             "4000-1234-5678-9010", "internationalisation", "/a" * 20_000]
+    rows += [(-1, w) for w in words]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).groupBy("doc_id").agg(
+        F.sum(F.size("extra"))).collect()
+    found = dict(map(tuple, found))
+    assert found.pop(-1) == 0 and min(found.values()) >= 0.97 * 300, found
+
+
 def test_window_entropy_equals_recount(spark):
     token = "abcabcabcabcabcabcabcabcq9Zx8Lk2Vb7Nm4Wc1Rt6Yp3Hzzzzzz"
     got = spark.range(1).select(secrets.window_entropy(F.lit(token), secrets.BASE64)).first()[0]

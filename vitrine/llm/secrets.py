@@ -4,8 +4,10 @@ Three patterns find assigned secrets, cloud access keys and long hex
 strings.  Beyond them, every long token is a candidate: a window slides over
 it, the counts of the characters inside are updated for the one that enters
 and the one that leaves, and the Shannon entropy follows from a running sum.
-A token is reported where the entropy reaches the threshold of its character
-class (hex digits or base64) and no allow-list pattern explains it.
+A token shorter than the window is measured over its own length.  It is
+reported where the entropy reaches the threshold of its character class (hex
+digits, letters of one case with digits, or base64) and length, and no
+allow-list pattern explains it.
 
 Everything runs as Spark SQL expressions.  Offsets are code points, end
 exclusive.  Defined results for odd input: a null text counts as empty and
@@ -35,20 +37,26 @@ PATTERNS = {
 # Parts of the names above, in lower case: a text without any of them has no assignment.
 KEYWORDS = ("passw", "secret", "token", "api_key", "apikey")
 
-TOKEN = r"[A-Za-z0-9+/_=-]{24,}"
+# Equals signs only pad a key; before one stands the name it is assigned to.
+TOKEN = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 WINDOW = 24
 HEX_DIGITS = "0123456789abcdef"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
-# Bits per character a window must reach.  Random windows of 24 characters have about 3.4 (hex) and 4.2 (base64).
-THRESHOLDS = {"hex": 3.0, "base64": 4.0}
+# Bits per character a window must reach: about 1 in 200 random windows of 24 characters has less.
+THRESHOLDS = {"hex": 3.0, "one_case": 3.5, "base64": 3.8}
+# What a token needs less for every character that it is shorter than the window, for the same share.
+LESS_PER_CHARACTER = 0.06
+
+# Words, also in camel case.
+WORD = "[A-Z]*[a-z]*(?:[A-Z][a-z]{2,})*+"
 
 # Tokens that look random but are no secrets.
 ALLOWED = (
     r"^[0-9]+$",                                                                      # plain numbers
-    r"^[A-Za-z]+$",                                                                   # long words
+    rf"^{WORD}$",                                                                     # long words
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",  # UUIDs
     r"(?i)example|sample|dummy|placeholder|changeme|xxxx",                            # placeholders
-    r"^[A-Za-z_-]*(/[A-Za-z0-9_-]*){2,}$",                                            # paths
+    rf"^{WORD}[0-9]{{0,4}}(?:[/_-]++{WORD}[0-9]{{0,4}})++$",                            # paths and joined words
     r"(?i)^sha(256|384|512)-",                                                        # integrity digests
 )
 
@@ -82,7 +90,7 @@ def located(text: Column, pattern: str, possible: Column, group: int = 0) -> Col
 
 
 def window_entropy(token: Column, alphabet: str, window: int = WINDOW) -> Column:
-    """Highest Shannon entropy (bits per character) of any ``window`` characters of ``token``.
+    """Highest Shannon entropy (bits per character) of any ``window`` characters of ``token``, or of all if it has fewer.
 
     One step per character: two counts change, and with them the running sum
     of ``c * log2(c)``.
@@ -106,7 +114,9 @@ def window_entropy(token: Column, alphabet: str, window: int = WINDOW) -> Column
         bits = F.when(i >= window, F.lit(math.log2(window)) - total / window).otherwise(0.0)
         return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(acc["best"], bits).alias("best"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(token)), zero, step, lambda acc: acc["best"])
+    n = F.length(token)
+    return F.aggregate(F.sequence(F.lit(1), n), zero, step, lambda acc: F.when(
+        n < window, F.log2(n) - acc["total"] / n).otherwise(acc["best"]))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -135,9 +145,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     def random_looking(m):
         token = m["token"]
         is_hex = token.rlike("^[0-9a-fA-F]+$")
-        return (~token.rlike("|".join(f"(?:{p})" for p in ALLOWED))) & F.when(
-            is_hex, window_entropy(F.lower(token), HEX_DIGITS) >= THRESHOLDS["hex"]).otherwise(
-            window_entropy(token, BASE64) >= THRESHOLDS["base64"])
+        least = F.when(is_hex, THRESHOLDS["hex"]).when(token.rlike("^(?:[a-z0-9]+|[A-Z0-9]+)=*$"), THRESHOLDS["one_case"]).otherwise(
+            THRESHOLDS["base64"]) - LESS_PER_CHARACTER * F.greatest(WINDOW - F.length(token), F.lit(0))
+        return (~token.rlike("|".join(f"(?:{p})" for p in ALLOWED))) & (F.when(
+            is_hex, window_entropy(F.lower(token), HEX_DIGITS)).otherwise(window_entropy(token, BASE64)) >= least)
 
     def apart(m):
         return ~F.exists(F.col("base"), lambda b: (b["start"] < m["stop"]) & (m["start"] < b["stop"]))
