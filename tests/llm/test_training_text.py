@@ -228,6 +228,17 @@ def test_share_targets_and_subsets():
         assert 13 * picks[0] + 7 * picks[1] + 5 * picks[2] == best
 
 
+def test_budgets_are_met_with_long_documents():
+    for lengths, budget, best in (([120_000, 110_000, 100_000, 90_000, 80_000], 200_000, 200_000),
+                                  ([185_000, 101_000, 99_000], 200_000, 200_000), ([110_000, 100_000, 90_000], 205_000, 200_000)):
+        picks = mixing.fit_budget(lengths, [1] * len(lengths), budget)
+        assert max(picks) == 1 and sum(a * b for a, b in zip(lengths, picks, strict=True)) == best
+    rng = random.Random(4)
+    lengths = sorted(rng.sample(range(50_000, 900_000), 3_000), reverse=True)
+    picks = mixing.fit_budget(lengths, [2] * 3_000, 700_000_001)
+    assert max(picks) <= 2 and 0 <= 700_000_001 - sum(a * b for a, b in zip(lengths, picks, strict=True)) < 1_000
+
+
 def test_mixture_meets_targets(spark, odd_docs, no_docs):
     docs = spark.range(3_000).selectExpr(
         "id as doc_id", "repeat('w ', cast(1 + pmod(hash(id), 40) as int)) as text",

@@ -6,8 +6,9 @@ target is met with whole copies of the source plus a remainder.  The remainder
 is a bounded subset-sum problem over the source's document lengths: documents
 are counted by exact length, an even part of each length is taken, the largest
 lengths that still fit shrink the rest, and a bounded-knapsack dynamic
-program closes the last few words.  Its answer is a number of documents per
-length; a seeded hash picks which ones.
+program closes the last few words.  Where words are left even so, as with a few
+book-length documents, it chooses again among long ones.  The answer is a number
+of documents per length; a seeded hash picks which ones.
 
 The length histogram of one source is the largest thing a task holds: it has
 at most as many rows as there are different lengths.  Documents of one length
@@ -37,6 +38,10 @@ RANKED_TOGETHER = 1_000
 MOST_BUCKETS = 4_096
 # Largest rest, in words, that the dynamic program closes; greedy steps bring the rest below it where they can.
 TABLE_WORDS = 20_000
+# For a second choice: lengths it looks at, documents put back for it, and the most bits that its tables hold.
+CHOICE_LENGTHS = 64
+PUT_BACK = 16
+CHOICE_BITS = 1 << 28
 
 HISTOGRAM = "source string, size long, n long, target double, source_size long"
 PICKS = "source string, size long, repeats long, extra long"
@@ -88,11 +93,44 @@ def closest_subset(lengths: list[int], counts: list[int], budget: int) -> list[i
     return picks
 
 
+def close_rest(lengths: list[int], counts: list[int], picks: list[int], rest: int) -> None:
+    """Add documents to ``picks`` that fill the last ``rest`` words, as far as the table covers them."""
+    # The table covers small rests only, and one document in hand of each short length is enough to close them.
+    usable = [k for k, length in enumerate(lengths) if length <= min(rest, TABLE_WORDS) and counts[k] > picks[k]]
+    more = closest_subset([lengths[k] for k in usable], [counts[k] - picks[k] for k in usable],
+                          min(rest, TABLE_WORDS)) if usable else []
+    for k, n in zip(usable, more, strict=True):
+        picks[k] += n
+
+
+def choose_again(lengths: list[int], counts: list[int], picks: list[int], rest: int) -> list[int]:
+    """Other picks, after some long documents were put back; lengths count in units that keep the tables small."""
+    picks, back = picks.copy(), PUT_BACK
+    looked_at = range(0, len(lengths), -(-len(lengths) // CHOICE_LENGTHS))
+    for k in looked_at:
+        n = min(picks[k], back)
+        picks[k] -= n
+        rest += n * lengths[k]
+        back -= n
+    usable = [k for k in looked_at if lengths[k] <= rest and counts[k] > picks[k]]
+    tables = sum(min(counts[k] - picks[k], rest // lengths[k]).bit_length() for k in usable)
+    unit = tables * rest // CHOICE_BITS + 1
+    more = closest_subset([-(-lengths[k] // unit) for k in usable], [counts[k] - picks[k] for k in usable], rest // unit)
+    for k, n in zip(usable, more, strict=True):
+        picks[k] += n
+        rest -= n * lengths[k]
+    close_rest(lengths, counts, picks, rest)
+    return picks
+
+
 def fit_budget(lengths: list[int], counts: list[int], budget: int) -> list[int]:
     """Documents to take of each length (descending lengths) so that their words meet ``budget``."""
-    total = sum(a * b for a, b in zip(lengths, counts, strict=True))
+    def words(numbers: list[int]) -> int:
+        return sum(a * b for a, b in zip(lengths, numbers, strict=True))
+
+    total = words(counts)
     picks = [n * budget // total for n in counts]
-    rest = budget - sum(a * b for a, b in zip(lengths, picks, strict=True))
+    rest = budget - words(picks)
     for k, length in enumerate(lengths):
         if rest <= TABLE_WORDS:
             break
@@ -100,12 +138,11 @@ def fit_budget(lengths: list[int], counts: list[int], budget: int) -> list[int]:
         if more > 0:
             picks[k] += more
             rest -= more * length
-    # The table covers small rests only, and one document in hand of each short length is enough to close them.
-    usable = [k for k, length in enumerate(lengths) if length <= min(rest, TABLE_WORDS) and counts[k] > picks[k]]
-    more = closest_subset([lengths[k] for k in usable], [counts[k] - picks[k] for k in usable],
-                          min(rest, TABLE_WORDS)) if usable else []
-    for k, n in zip(usable, more, strict=True):
-        picks[k] += n
+    close_rest(lengths, counts, picks, rest)
+    rest = budget - words(picks)
+    if rest:
+        other = choose_again(lengths, counts, picks, rest)
+        picks = max(picks, other, key=words)
     return picks
 
 
