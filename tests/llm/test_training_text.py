@@ -308,6 +308,16 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
     assert near_dedup.link_documents(no_docs).count() == 0
 
 
+def test_near_copies_without_an_id_are_linked(spark):
+    text, other = prose(21, 150), prose(22, 150)
+    rows = [(None, text + " one"), (5, text), (None, other), (None, other + " two"), (None, other), (7, prose(23, 150))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r["doc_id"], r["component_id"]) for r in near_dedup.link_documents(docs).collect()), key=repr)
+    assert got == [(5, 5), (7, 7), (None, 5), (None, None), (None, None), (None, None)]
+    kept = [tuple(r) for r in near_dedup.keep_one_per_component(docs).collect()]
+    assert len(kept) == 3 and {rows[1], rows[5]} < set(kept)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(200).selectExpr("id as a", "id + 1 as b").union(spark.sql("select 500L, 400L"))
     got = {r["node"]: r["root"] for r in connected_components(links).collect()}

@@ -18,7 +18,8 @@ components are compared with each other.
 Defined results for odd input: a document without words has an empty set and
 no links; with fewer than five words the whole sequence is its one shingle;
 repeated rows are identical sets; a null id links like any other but never
-names a component that has an id; an empty table gives an empty result; other
+names a component, so one without any id has a null name; equal texts without
+an id count as one document; an empty table gives an empty result; other
 columns are ignored.
 """
 
@@ -142,15 +143,32 @@ def exact_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInPandas(decide, "a long, b long")
 
 
+def stand_in_ids(docs: DataFrame) -> tuple[Column, int]:
+    """Ids without nulls, and the highest real one: a row without an id gets a higher one from its text."""
+    highest = max(docs.agg(F.max("doc_id")).first()[0] or 0, 0)
+    room = F.lit((1 << 63) - 1 - highest).cast("long")
+    return F.coalesce("doc_id", F.pmod(F.xxhash64("text"), room) + F.lit(highest + 1).cast("long")), highest
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id, n_shingles, component_id``; the smallest id that links reach names the component."""
+    number, highest = stand_in_ids(docs)
+
+    def real(name: str) -> Column:
+        return F.when(F.col(name) <= highest, F.col(name)).alias(name)
+
+    return link_numbered(docs.select(number.alias("doc_id"), "text")).select(real("doc_id"), "n_shingles", real("component_id"))
+
+
+def link_numbered(docs: DataFrame) -> DataFrame:
+    """The same for documents that all have an id."""
     signed = stored(docs.select("doc_id", "text").mapInPandas(sign, SIGNATURES), "signatures")
     # One document stands for all with the same shingle set.
     one_each = stored(signed.filter("n > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("tiles").alias("tiles"),
         F.first("bits").alias("bits")), "distinct-sets")
-    facts = one_each.filter("id is not null").groupBy("id").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
-    members = one_each.filter("id is not null").select("id", F.explode("tiles").alias("tile"))
+    facts = one_each.groupBy("id").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
+    members = one_each.select("id", F.explode("tiles").alias("tile"))
     hubs = members.groupBy("tile").agg(F.min("id").alias("hub"), F.count("*").alias("size")).filter("size > 1")
     shared = stored(members.join(hubs, "tile").select("tile", "id", "hub"), "tiles")
     wanted = shared.select(F.col("id").alias("doc_id")).distinct()
@@ -187,9 +205,15 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_per_component(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs``, with all their columns, whose id names their component."""
-    others = link_documents(docs).filter("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Rows of ``docs``, with all their columns, whose id names their component; of those without an id, one if no other has."""
+    number, _ = stand_in_ids(docs)
+    key = "number"
+    while key in docs.columns:
+        key += "_"
+    others = link_numbered(docs.select(number.alias("doc_id"), "text")).filter("component_id != doc_id").select(
+        F.col("doc_id").alias(key)).distinct()
+    kept = docs.withColumn(key, number).join(others, key, "left_anti")
+    return kept.filter("doc_id is not null").union(kept.filter("doc_id is null").dropDuplicates([key])).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
