@@ -21,6 +21,17 @@ def test_key_parity(spark):
     assert paths == ["list", "nav.about", "nav.home", "title"]
 
 
+def test_texts_that_look_like_objects_are_leaves(spark):
+    # Made-up translation documents for the test; the last levels are deeper than one pass opens.
+    deep = '{"k": ' * 11 + '"x"' + "}" * 11
+    docs = spark.createDataFrame([
+        ("app", "pt", '{"goal": "{name} marcou", "json": "{\\"a\\": 1}", "none": null, "empty": {}}'),
+        ("app", "en", '{"goal": "Goal by {name}", "json": "x", "none": 1, "deep": ' + deep + "}"), ("app", "es", '{"cut": ')],
+        "bundle string, lang string, doc string")
+    got = sorted(tuple(r) for r in J.key_parity(docs, "bundle", "lang", "doc", "pt").collect())
+    assert got == [("app", "en", "deep" + ".k" * 11, "extra"), *[("app", "es", p, "missing") for p in ("goal", "json", "none")]]
+
+
 def test_filter_items(spark):
     df = spark.createDataFrame([("a", '[{"stage": "trial", "desc": "x"}, {"stage": "??", "desc": "y"}]'),
                                 ("b", '[{"stage": "trial", "desc": ""}]'), ("c", "not json")],

@@ -48,6 +48,15 @@ def test_reports_beside_the_tables(spark, data_root, tmp_path):
     assert len(document["series"]) == history.count()
 
 
+def test_an_unchanged_report_is_published_once(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.001")
+    # A path of its own, since the report folder belongs to the input folder.
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    (tables / "pay_daily.parquet").symlink_to(os.path.join(base, "pay_daily.parquet"))
+    assert [payments.payments_report_publish(spark, str(tables)).first()["reason"] for _ in range(2)] == ["new", "unchanged"]
+
+
 def test_a_second_run_adds_a_version(spark, data_root, tmp_path):
     base, root = os.path.join(data_root, "sf0.001"), str(tmp_path / "silver")
     first = macro.publish_silver_series(spark, base, root)

@@ -44,3 +44,15 @@ def test_skill_tags_in_taxonomy_order(spark):
                                "title string, description string")
     got = [r[0] for r in R.with_text(df).select(R.skill_tagger(rules)).collect()]
     assert got == [["python", "spark", "SQL"], []]
+
+
+def test_second_salary_amount_within_25_characters(spark):
+    from vitrine.functions.text import ci_extract
+    # Made-up posting texts for the test.
+    texts = {"Salário: R$ 5.000 (bruto por mês) até R$ 7.000": ("5.000", "7.000"),
+             "salario R$ 1.000 – R$ 2.000": ("1.000", "2.000"), "Faixa salarial de R$ 900 a R$1.100,50": ("900", "1.100,50"),
+             "Salário R$ 5.000. Vale refeição de R$ 900": ("5.000.", ""), "bônus de R$ 900": ("", ""),
+             "Remuneração R$ 3.000 mais um texto que é longo demais e R$ 900": ("3.000", "")}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", *[ci_extract(df["t"], R.SALARY_TEXT, g) for g in (1, 2)]).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == texts

@@ -15,23 +15,40 @@ from pyspark.sql import functions as F
 
 from vitrine.session import stored
 
+OBJECT = "map<string,variant>"
+# Levels opened before the rows are stored and looked at again.
+LEVELS_AT_ONCE = 4
+
+
+def _as_object(value: Column) -> Column:
+    """The members of a JSON object; null for any other value, also for a text that looks like an object."""
+    return F.try_variant_get(value, "$", OBJECT)
+
+
 def flatten_paths(docs: DataFrame, id_cols: Sequence[str], json_col: str) -> DataFrame:
-    """Dotted paths of every leaf of each JSON object document (arrays and scalars are leaves).
+    """Dotted paths of every leaf of each JSON object document (arrays, scalars and texts are leaves).
 
-    Returns ``id_cols + [path, value]``.  A document that is not a JSON
-    object yields no rows.  One level is opened at a time, for as long as any
-    document has a deeper one.
+    Returns ``id_cols + [path]``.  A document that is not a JSON object yields
+    no rows, nor does an empty object.  A few levels are opened at a time, for
+    as long as any document has a deeper one.
     """
-    as_map = "map<string,string>"
-    level = stored(docs.select(*id_cols, F.explode(F.from_json(F.col(json_col), as_map)).alias("path", "value")), "paths")
-    nested = F.coalesce(F.col("value").startswith("{"), F.lit(False))
-    out = level.filter(~nested)
-    while not level.filter(nested).isEmpty():
-        level = stored(level.filter(nested).select(
-            *id_cols, F.col("path").alias("_parent"), F.explode(F.from_json(F.col("value"), as_map)).alias("_k", "value")).select(
-            *id_cols, F.concat_ws(".", "_parent", "_k").alias("path"), "value"), "paths")
-        out = out.unionByName(level.filter(~nested))
-    return out
+    def members(path: Column, value: Column) -> Column:
+        return F.transform(F.map_entries(_as_object(value)), lambda e: F.struct(
+            F.concat_ws(".", path, e["key"]).alias("path"), e["value"].alias("value")))
+
+    level = docs.select(*id_cols, F.inline(members(F.lit(None).cast("string"), F.try_parse_json(json_col))))
+    out = None
+    while True:
+        for _ in range(LEVELS_AT_ONCE):
+            itself = F.array(F.struct("path", "value"))
+            level = level.select(*id_cols, F.inline(F.when(_as_object(F.col("value")).isNull(), itself).otherwise(
+                members(F.col("path"), F.col("value")))))
+        level = stored(level.select("*", _as_object(F.col("value")).isNotNull().alias("open")), "paths")
+        leaves = level.filter("not open").select(*id_cols, "path")
+        out = leaves if out is None else out.unionByName(leaves)
+        level = level.filter("open").drop("open")
+        if level.isEmpty():
+            return out
 
 
 def key_parity(docs: DataFrame, bundle_col: str, lang_col: str, json_col: str, baseline: str) -> DataFrame:

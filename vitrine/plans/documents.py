@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.markup import PageParser, decode_references
+from vitrine.functions.text import collapse_ws
 from vitrine.sources.tables import read_table
 
 WORDS_PER_MINUTE = 200
@@ -125,11 +126,11 @@ MIN_BLOCK_CHARS = 5
 FALLBACK_MIN_CHARS = 50
 
 
-class _BlockParser(HTMLParser):
+class _BlockParser(PageParser):
     """Collects text blocks with their tag and whether they sit inside a body container."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.blocks: list[tuple[str, str, bool]] = []
         self._stack: list[tuple[str, bool]] = []
         self._skip = 0
@@ -230,18 +231,10 @@ JSON_LD = r'(?is)<script[^>]*type="application/ld\+json"[^>]*>(.*?)</script>'
 
 def _tag_text(html_col: Column, tag: str) -> Column:
     raw = F.regexp_extract(html_col, rf"(?is)<{tag}\b[^>]*>(.*?)</{tag}>", 1)
-    cleaned = F.trim(F.regexp_replace(F.regexp_replace(raw, r"<[^>]*>", " "), r"\s+", " "))
+    cleaned = collapse_ws(decode_references(F.regexp_replace(raw, r"<[^>]*>", " ")))
     return F.nullif(cleaned, F.lit(""))
 
 
-def _decode_entities(c: Column) -> Column:
-    out = c
-    for ent, ch in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "),
-                    ("&amp;", "&")]:
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    return out
-
-
 def structured_metadata(pages: DataFrame, type_name: str = "Article") -> DataFrame:
     """Title, author, date, image and counts from the first JSON-LD object of ``type_name``.
 
@@ -256,8 +249,8 @@ def structured_metadata(pages: DataFrame, type_name: str = "Article") -> DataFra
     def field(path: str, typ: str = "string") -> Column:
         return F.try_variant_get(obj, path, typ)
 
-    title = F.coalesce(field("$.headline"), field("$.name"), _decode_entities(_tag_text(F.col("html"), "h1")),
-                       _decode_entities(_tag_text(F.col("html"), "title")))
+    title = F.coalesce(field("$.headline"), field("$.name"), _tag_text(F.col("html"), "h1"),
+                       _tag_text(F.col("html"), "title"))
     out = pages.select(
         "page_id", "url",
         title.alias("title"),

@@ -64,6 +64,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, name: str, *belongs_to: str) -> str:
+    """The one sub-folder of the checkpoint folder that all runs with the same ``belongs_to`` share."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(belongs_to)).hex[:12]}"
+
+
 def stored(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` to a fresh folder on shared storage and read it back.
 

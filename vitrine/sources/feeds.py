@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.markup import decode_references
+from vitrine.functions.text import collapse_ws
+
 ITEM = r"(?is)<item\b[^>]*>(.*?)</item>"
 SUMMARY_CHARS = 280
 
@@ -24,18 +27,11 @@ def _tag(block: Column, tag: str) -> Column:
     return F.nullif(F.trim(cdata), F.lit(""))
 
 
-def decode_entities(c: Column) -> Column:
-    out = c
-    for ent, ch in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
-                    ("&nbsp;", " "), ("&amp;", "&")]:
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    return out
-
-
 def clean_text(c: Column) -> Column:
     """Tags removed, entities decoded, white space collapsed."""
-    no_tags = F.regexp_replace(decode_entities(F.regexp_replace(c, r"<[^>]*>", "")), r"<[^>]*>", "")
-    return F.trim(F.regexp_replace(no_tags, r"\s+", " "))
+    # A summary is markup inside markup: its tags appear once the references are decoded, and its text may hold more.
+    no_tags = F.regexp_replace(decode_references(F.regexp_replace(c, r"<[^>]*>", "")), r"<[^>]*>", "")
+    return collapse_ws(decode_references(no_tags))
 
 
 def rfc822_utc(text: Column) -> Column:
@@ -58,7 +54,7 @@ def parse_feed_items(feeds: DataFrame, id_col: str = "feed_id", xml_col: str = "
     return step.select(
         id_col, F.col("position").cast("int"),
         title.alias("title"), F.col("_src").alias("source"),
-        decode_entities(_tag(F.col("_b"), "link")).alias("link"),
+        decode_references(_tag(F.col("_b"), "link")).alias("link"),
         rfc822_utc(_tag(F.col("_b"), "pubDate")).alias("published"),
         clean_text(_tag(F.col("_b"), "description")).alias("summary"))
 
