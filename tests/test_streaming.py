@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from vitrine.plans import activity
 from vitrine.sources.tables import SCHEMAS
@@ -56,6 +57,24 @@ def test_late_events_open_extend_and_join_sessions(spark, tmp_path):
         (t0 - 5000 * m, 1, 1, 1), (t0, 4, 2, 2), (dt.datetime(2024, 2, 1), 1, 1, 1)]
 
 
+def test_earlier_versions_of_events_correct_stored_sessions(spark, tmp_path):
+    rng, t0 = random.Random(6), dt.datetime(2024, 1, 1)
+    # Made-up events with ids that come again: at other times, for other users, without a type.
+    files = [[(rng.randrange(120), t0 + dt.timedelta(minutes=rng.randrange(900)), rng.randrange(4), rng.choice(["view", "click", None]))
+              for _ in range(60)] for _ in range(5)]
+    store = str(tmp_path / "store")
+    columns = "event_id bigint, ts timestamp, user_id bigint, event_type string"
+    for i, rows in enumerate(files):
+        batch = spark.createDataFrame(rows, columns)
+        SS.add_events(batch, i, store)
+        if i % 2:  # as after a restart that repeats the batch
+            SS.add_events(batch, i, store)
+        so_far = spark.createDataFrame(sum(files[:i + 1], []), columns)
+        assert _bag(SS.read_sessions(spark, store)) == _bag(activity.sessions(so_far))
+    read = {f.split("/store/")[1].split("/")[0] for f in SS.read_sessions(spark, store).inputFiles()}
+    assert read == {"pieces", "corrections"}
+
+
 def test_first_landed_stream_with_restart(spark, tmp_path):
     sch = SCHEMAS["pay_daily"]
     d1, d2 = dt.date(2024, 1, 31), dt.date(2024, 2, 1)

@@ -9,6 +9,8 @@ inactivity and give the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,8 +74,8 @@ def sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataF
 
 
 def session_aggregate(ev: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, extra_keys: list[str] | None = None,
-                      keep_types: bool = False) -> DataFrame:
-    """Session-window aggregate per user (and ``extra_keys``).
+                      keep_types: bool = False, kept: Sequence[str] = ()) -> DataFrame:
+    """Session-window aggregate per user (and ``extra_keys``, of which the result has those in ``kept``).
 
     The window gap is one microsecond longer than the limit so that a gap of
     exactly the limit stays in the session.
@@ -86,7 +88,7 @@ def session_aggregate(ev: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, ext
         F.count_if(F.col("event_type") == "view").alias("n_views"),
         F.collect_set("event_type").alias("types"))
     if keep_types:
-        return agg.select("user_id", "session_start", "session_end", "n_events", "n_views", "types")
+        return agg.select("user_id", *kept, "session_start", "session_end", "n_events", "n_views", "types")
     return agg.select("user_id", "session_start", "session_end", "n_events", "n_views",
                       F.size("types").cast("int").alias("n_types"))
 
