@@ -14,7 +14,7 @@ from vitrine.session import build_session
 
 TABLES = ["pay_daily", "key_stock", "indicator_points", "indicator_catalog", "job_postings", "skill_rules",
           "tool_signals", "poll_registry", "poll_readings", "voter_roll", "fixtures", "match_events",
-          "events", "documents", "pages", "city_payments"]
+          "events", "documents", "pages", "city_payments", "dispute_stats"]
 
 
 @pytest.fixture(scope="session")

@@ -39,3 +39,6 @@ def test_scan_snapshots_tags_periods(spark, tmp_path):
         spark.createDataFrame([(1,)], "v int").coalesce(1).write.parquet(os.path.join(root, name))
     got = sorted(r["_period"] for r in scan_snapshots(spark, root).collect())
     assert got == ["2024-01", "2024-01-31", "2026-W27"]
+    named = scan_snapshots(spark, root, "v int", "period", "board").select("v", "period", "board").collect()
+    assert sorted((r["board"], r["period"]) for r in named) == [
+        ("dict", "2024-01-31"), ("jobs", "2026-W27"), ("payments_daily", "2024-01")]

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import json
 import os
 
 import pytest
 
 from tests.conftest import rows_of
+from tests.test_editions import read_document
 from vitrine.plans import elections, macro, match_events, payments, radar
 from vitrine.sources.snapshots import latest_version
 
@@ -44,7 +44,7 @@ def test_reports_beside_the_tables(spark, data_root, tmp_path):
     assert panel.count() + dropped <= raw.count()
 
     history = macro.publish_history(spark, base, str(tmp_path / "history"))
-    document = json.loads(spark.read.text(latest_version(spark, str(tmp_path / "history/document"))).first()[0])
+    document = read_document(latest_version(spark, str(tmp_path / "history/document")))
     assert len(document["series"]) == history.count()
 
 

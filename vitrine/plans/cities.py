@@ -23,6 +23,7 @@ STATE_CODES = {
 
 FIRST_MONTH, LAST_MONTH = 202605, 202608
 MONEY = "decimal(20,2)"
+AMOUNTS = ["VL_PagadorPF", "VL_PagadorPJ", "VL_RecebedorPF", "VL_RecebedorPJ"]
 
 
 def _outer_trim(text: str) -> Column:
@@ -34,18 +35,21 @@ def newest_snapshot(payments: DataFrame, first: int = FIRST_MONTH, last: int = L
     recent = payments.filter(F.col("AnoMes").between(first, last))
     # One number; as a literal it reaches the Parquet scan as a filter.
     month = recent.agg(F.max("AnoMes")).first()[0]
-    amounts = ["VL_PagadorPF", "VL_PagadorPJ", "VL_RecebedorPF", "VL_RecebedorPJ"]
     cities = recent.filter(F.col("AnoMes") == F.lit(month)).groupBy("AnoMes", "cd_municipio").agg(
-        F.max(F.struct("_ingest_ts", "Estado", "Municipio", *amounts)).alias("row"))
+        F.max(F.struct("_ingest_ts", "Estado", "Municipio", *AMOUNTS)).alias("row"))
+    return city_amounts(cities.select("AnoMes", "cd_municipio", "row.*"))
 
+
+def city_amounts(cities: DataFrame) -> DataFrame:
+    """State code, city name, and what was paid and received, of one raw row per city; rows naming no state drop out."""
     def total(*parts: str) -> Column:
-        known = [F.coalesce(F.nanvl(F.col(f"row.{p}"), F.lit(0.0)), F.lit(0.0)) for p in parts]
+        known = [F.coalesce(F.nanvl(F.col(p), F.lit(0.0)), F.lit(0.0)) for p in parts]
         return round_half_away(known[0] + known[1], 2)
 
     codes = F.create_map(*[F.lit(x) for pair in STATE_CODES.items() for x in pair])
     return cities.select(
-        F.col("AnoMes").alias("anomes"), codes[F.upper(_outer_trim("row.Estado"))].alias("uf"), "cd_municipio",
-        _outer_trim("row.Municipio").alias("city"), total("VL_PagadorPF", "VL_PagadorPJ").alias("paid"),
+        F.col("AnoMes").alias("anomes"), codes[F.upper(_outer_trim("Estado"))].alias("uf"), "cd_municipio",
+        _outer_trim("Municipio").alias("city"), total("VL_PagadorPF", "VL_PagadorPJ").alias("paid"),
         total("VL_RecebedorPF", "VL_RecebedorPJ").alias("received")).filter(F.col("uf").isNotNull())
 
 

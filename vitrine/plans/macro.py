@@ -17,6 +17,7 @@ from vitrine.functions.calendar import named_period
 from vitrine.functions.numeric import growth_pct, round_half_away
 from vitrine.operators.core import rank_in_parts
 from vitrine.session import scratch_path
+from vitrine.sources.exports import write_json_document
 from vitrine.sources.snapshots import next_version, replace_table
 from vitrine.sources.tables import read_table
 
@@ -210,18 +211,9 @@ def indicator_history_5y(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_history_json(hist: DataFrame, path: str, generated_at: str) -> None:
-    """Write the history as one JSON document: generation time and series id → date-ordered points.
-
-    The document is the dashboard's single file, so it is built by a
-    one-row aggregate; its size is bounded by the number of series times the
-    points in five years, not by the raw table.  Nulls are written out.
-    """
-    entries = hist.select(F.struct(F.concat_ws(":", "kpi_id", "area").alias("key"), F.col("points").alias("value"))
-                          .alias("e"))
-    doc = entries.agg(F.map_from_entries(F.array_sort(F.collect_list("e"))).alias("series")).select(
-        F.to_json(F.struct(F.lit(generated_at).alias("generated_at"), "series"),
-                  {"ignoreNullFields": "false"}).alias("value"))
-    doc.coalesce(1).write.text(path)
+    """Write the history as one JSON document: generation time and series id → date-ordered points."""
+    named = hist.select(F.concat_ws(":", "kpi_id", "area").alias("id"), "points")
+    write_json_document(named, "id", F.col("points"), path, "series", {"generated_at": generated_at})
 
 
 def downsample(silver: DataFrame, n_max: int = 48) -> DataFrame:

@@ -65,15 +65,16 @@ def replace_table(df: DataFrame, root: str) -> DataFrame:
 PERIOD_IN_NAME = r"(\d{4})[_-](W\d{2}|\d{2})(?:[_-](\d{2}))?(?:\.[A-Za-z0-9]+)*$"
 
 
-def scan_snapshots(spark: SparkSession, path: str, schema: str | None = None, period_col: str = "_period"
-                   ) -> DataFrame:
+def scan_snapshots(spark: SparkSession, path: str, schema: str | None = None, period_col: str = "_period",
+                   name_col: str | None = None) -> DataFrame:
     """Read every Parquet snapshot under ``path`` and tag rows with the period in their file name.
 
     ``x_2026_W27.parquet`` gives ``2026-W27``, ``x_2024_01.parquet`` gives
     ``2024-01`` and ``x_2024_01_31.parquet`` gives ``2024-01-31``.  The file
     name (else its folder's name, for folders of part files) comes from the
     scan's ``_metadata`` column, so no file is listed on the driver beyond
-    Spark's own planning.
+    Spark's own planning.  ``name_col`` gets what stands before the period
+    (``x``).
     """
     reader = spark.read.option("recursiveFileLookup", True)
     if schema:
@@ -82,8 +83,13 @@ def scan_snapshots(spark: SparkSession, path: str, schema: str | None = None, pe
     def period_of(name: Column) -> Column:
         year, mid, day = (F.regexp_extract(name, PERIOD_IN_NAME, i) for i in (1, 2, 3))
         return F.when(year != "", F.concat_ws("-", year, mid, F.nullif(day, F.lit(""))))
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1)
-    return df.withColumn(period_col, F.coalesce(period_of(F.col("_metadata.file_name")), period_of(folder)))
+    file, folder = F.col("_metadata.file_name"), F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1)
+    tagged = df.withColumn(period_col, F.coalesce(period_of(file), period_of(folder)))
+    if name_col:
+        # A folder may be a partition, whose column stands before the name.
+        named = F.when(period_of(file).isNotNull(), file).otherwise(F.regexp_replace(folder, "^[^=]*=", ""))
+        tagged = tagged.withColumn(name_col, F.regexp_replace(named, "[_-]?" + PERIOD_IN_NAME, ""))
+    return tagged
 
 
 # ---------------------------------------------------------------- weekly snapshots
