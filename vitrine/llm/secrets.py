@@ -44,6 +44,8 @@ HEX_DIGITS = "0123456789abcdef"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
 # Bits per character a window must reach: about 1 in 200 random windows of 24 characters has less.
 THRESHOLDS = {"hex": 3.0, "one_case": 3.5, "base64": 3.8}
+# Characters of a token that are searched at once.  Slices overlap, so that every window lies in one of them.
+SLICE = 512
 # What a token needs less for every character that it is shorter than the window, for the same share.
 LESS_PER_CHARACTER = 0.06
 
@@ -119,6 +121,18 @@ def window_entropy(token: Column, alphabet: str, window: int = WINDOW) -> Column
         n < window, F.log2(n) - acc["total"] / n).otherwise(acc["best"]))
 
 
+def any_window_reaches(token: Column, alphabet: str, least: Column) -> Column:
+    """Whether a window of ``token`` has an entropy of ``least``; slices behind the first that does aren't searched."""
+    def search(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(data) - WINDOW + 1, F.lit(1)), F.lit(SLICE - WINDOW + 1))
+        slices = F.transform(starts, lambda i: F.decode(F.substring(data, i, F.lit(SLICE)), "UTF-8"))
+        return F.exists(slices, lambda part: window_entropy(part, alphabet) >= least)
+
+    # Inside a lambda an expression is worked out for every element, so bytes and slices are made before they are used.
+    # A cut from bytes doesn't count the characters before it, and tokens are ASCII.
+    return F.exists(F.array(F.encode(token, "UTF-8")), search)
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id, base, extra``: spans of the patterns, and entropy spans that touch none of them."""
     text, small = F.col("body"), F.lower("body")
@@ -147,8 +161,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         is_hex = token.rlike("^[0-9a-fA-F]+$")
         least = F.when(is_hex, THRESHOLDS["hex"]).when(token.rlike("^(?:[a-z0-9]+|[A-Z0-9]+)=*$"), THRESHOLDS["one_case"]).otherwise(
             THRESHOLDS["base64"]) - LESS_PER_CHARACTER * F.greatest(WINDOW - F.length(token), F.lit(0))
-        return (~token.rlike("|".join(f"(?:{p})" for p in ALLOWED))) & (F.when(
-            is_hex, window_entropy(F.lower(token), HEX_DIGITS)).otherwise(window_entropy(token, BASE64)) >= least)
+        return (~token.rlike("|".join(f"(?:{p})" for p in ALLOWED))) & F.when(
+            is_hex, any_window_reaches(F.lower(token), HEX_DIGITS, least)).otherwise(any_window_reaches(token, BASE64, least))
 
     def apart(m):
         return ~F.exists(F.col("base"), lambda b: (b["start"] < m["stop"]) & (m["start"] < b["stop"]))
