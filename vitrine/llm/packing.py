@@ -70,7 +70,7 @@ def pack(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_TOKENS) ->
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("n"))
     # One row per task of the first pass.
     bases = totals.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("base"))
-    placed = tokens.join(bases, "part").withColumn("at", F.col("base") + F.col("before"))
+    placed = tokens.join(F.broadcast(bases), "part").withColumn("at", F.col("base") + F.col("before"))
     last = F.floor((F.col("at") + F.col("doc_tokens") - 1) / length)
 
     def piece(sequence):
