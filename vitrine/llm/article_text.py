@@ -28,12 +28,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
 from math import e, log
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.functions.markup import PageParser
 from vitrine.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -93,11 +93,11 @@ def noise_hint(tag: str, attrs: list[tuple[str, str | None]]) -> str | None:
     return hint
 
 
-class Page(HTMLParser):
+class Page(PageParser):
     """Elements of one page in document order, with the text pieces between their tags."""
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.tags, self.parents, self.noise = ["html"], [-1], [False]
         self.stack, self.opened = [0], Counter()
         self.pieces: list[tuple[int, str | None]] = []  # element and text; None ends a block
