@@ -21,7 +21,8 @@ For the others it takes four steps:
 Texts cross the network twice, compressed.
 
 Defined results for odd input: a null text counts as empty; a text under 50
-bytes stays whole; rows that share an id are never matched with each other; a
+bytes stays whole; rows that share an id are never matched with each other, and
+what is removed from one of them goes from all, as an id stands for one text; a
 null id is neither earlier nor later than any other, so its text stays whole;
 an empty table gives an empty result; other columns are ignored.
 """
@@ -43,11 +44,13 @@ from vitrine.sources.tables import read_table
 
 LENGTH = 50
 GRAM = 20
-# Bytes of pieces that one task merges, in shards of a quarter.
-TASK_BYTES = 1 << 20
+# Bytes of pieces that are merged together, in shards of a quarter: little enough for the processor's cache.
+TASK_BYTES = 1 << 18
 SHARDS = 4
-# An anchor with more different pieces is cut into single windows.
+# An anchor with more different pieces, or more bytes in them than are merged together, is cut into single windows.
 MOST_PIECES = 5_000
+# Windows of one piece.  A long run, as of one character, is cut into pieces that are mostly equal and so combine.
+MOST_WINDOWS = 4_000
 
 PIECES = "doc_id long, start long, windows long, anchor long, piece_key long, piece binary"
 REPEATS = "anchor long, piece_key long, doc_id long, first long, last long"
@@ -88,6 +91,14 @@ def list_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             np.unique(anchor_runs((t or "").encode("utf-8", "replace"))[2]) for t in batch["text"]]})
 
 
+def split_runs(starts: np.ndarray, windows: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same runs with at most ``MOST_WINDOWS`` windows each."""
+    parts = -(-windows // MOST_WINDOWS)
+    run = np.repeat(np.arange(len(parts)), parts)
+    done = (np.arange(len(run)) - np.repeat(parts.cumsum() - parts, parts)) * MOST_WINDOWS
+    return starts[run] + done, np.minimum(windows[run] - done, MOST_WINDOWS), anchors[run]
+
+
 def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pieces of each document around its ``anchors``, for ``mapInPandas``."""
     unpack = zstandard.ZstdDecompressor().decompress
@@ -97,8 +108,8 @@ def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             data = unpack(packed)
             starts, windows, anchors = anchor_runs(data)
             chosen = np.isin(anchors, wanted)
-            starts, windows = starts[chosen], windows[chosen]
-            found.append(np.stack([np.full(len(starts), doc_id), starts, windows, anchors[chosen]]))
+            starts, windows, anchors = split_runs(starts[chosen], windows[chosen], anchors[chosen])
+            found.append(np.stack([np.full(len(starts), doc_id), starts, windows, anchors]))
             pieces += [data[a:a + n + LENGTH - 1] for a, n in zip(starts.tolist(), windows.tolist(), strict=True)]
         if pieces:
             yield pd.DataFrame(np.concatenate(found, 1).T, columns=["doc_id", "start", "windows", "anchor"]).assign(
@@ -165,11 +176,14 @@ def repeated_spans(docs: DataFrame, packed: DataFrame, most_pieces: int = MOST_P
         cut_pieces, PIECES), "pieces", "zstd")
 
     firsts = pieces.groupBy("anchor", "piece_key").agg(F.min("doc_id").alias("doc_id"), F.first("piece").alias("piece"))
-    meeting = stored(firsts.withColumn("n", F.count("*").over(same)), "distinct-pieces", "zstd")
-    size = meeting.filter(F.col("n").between(2, most_pieces)).agg(F.sum(F.octet_length("piece"))).first()[0] or 0
-    merged = meeting.filter(F.col("n").between(2, most_pieces)).select("anchor", "piece_key", "doc_id", "piece").groupBy(
+    length = F.octet_length("piece")
+    meeting = stored(firsts.withColumns({"n": F.count("*").over(same), "size": F.sum(length).over(same)}), "distinct-pieces", "zstd")
+    few = (F.col("n") <= most_pieces) & (F.col("size") <= TASK_BYTES)
+    mergeable = meeting.filter((F.col("n") > 1) & few)
+    size = mergeable.agg(F.sum(length)).first()[0] or 0
+    merged = mergeable.select("anchor", "piece_key", "doc_id", "piece").groupBy(
         F.pmod(F.xxhash64("anchor"), F.lit(size // TASK_BYTES + 1))).applyInPandas(find_repeats, REPEATS)
-    repeats = stored(merged.union(repeats_by_window(meeting.filter(F.col("n") > most_pieces))), "repeats")
+    repeats = stored(merged.union(repeats_by_window(meeting.filter((F.col("n") > 1) & ~few))), "repeats")
 
     places = pieces.select("anchor", "piece_key", "doc_id", "start", "windows")
     first_docs = meeting.select("anchor", "piece_key", F.col("doc_id").alias("first_doc"))
