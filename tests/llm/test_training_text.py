@@ -13,6 +13,7 @@ import re
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -105,6 +106,31 @@ def test_random_keys_of_every_alphabet_are_found(spark):
     assert found.pop(-1) == 0 and min(found.values()) >= 0.97 * 300, found
 
 
+def test_base_spans_equal_the_patterns_of_the_standard_library(spark):
+    rng = random.Random(9)
+    # Made-up snippets of credentials, joined at random.
+    parts = ["password", "Passwd", "SECRET", "token", "api_key", "ApiKey", '"', "'", " ", "  ", ":", "=", "AKIA", "AKIA" + "Z9" * 6, "0f" * 16,
+             "abcd1234", "x.y-z/", "é", "\n", "g", "0f" * 9]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(5, 60))) for _ in range(400)]
+    rules = [("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+             ("access", r"AKIA[A-Z0-9]+", 0, 16), ("hex", r"[0-9a-f]+", 0, 32)]
+    got = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in got:
+        want = sorted((m.start(), rank, m.end(), kind) for rank, (kind, rule, group, least) in enumerate(rules)
+                      for m in re.finditer(rule, texts[r["doc_id"]]) if len(m[group]) >= least)
+        assert [tuple(s) for s in r["base"]] == want
+
+
+def test_very_long_tokens_are_searched_in_slices(spark):
+    rng = random.Random(3)
+    key = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=24))
+    # Made-up tokens: a key of 24 characters at every place around a joint of slices, and tokens of a million characters.
+    rows = [(n, "z_" * 230 + "z" * n + key + "z_" * 300) for n in range(60)]
+    rows += [(100, "".join(rng.choices("ABCDEFGHabcdefgh0123456789+/", k=1_000_000))), (101, "a1_" * 330_000)]
+    found = {r["doc_id"]: len(r["extra"]) for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {**dict.fromkeys(range(60), 1), 100: 1, 101: 0}
+
+
 def test_window_entropy_equals_recount(spark):
     token = "abcabcabcabcabcabcabcabcq9Zx8Lk2Vb7Nm4Wc1Rt6Yp3Hzzzzzz"
     got = spark.range(1).select(secrets.window_entropy(F.lit(token), secrets.BASE64)).first()[0]
@@ -141,6 +167,16 @@ def test_article_text_keeps_the_article_only():
     assert article_text.article_text("<article class='post author-ana'><p>a<p>b") == "a\n\nb"
 
 
+def test_pages_with_broken_markup_have_a_text(spark):
+    body = "<article><p>First paragraph of the text.</p>{}<p>Last paragraph.</p></article>"
+    junk = ["<![foo]>", "<![>", "<!-->", "<!-- unclosed <p>hidden"]
+    rows = [(i, "u", body.format(j), 1) for i, j in enumerate(junk)] + [(9, None, None, 1)]
+    got = {r["page_id"]: (r["text"], r["n_chars"]) for r in article_text.extract_articles(
+        spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()}
+    both = "First paragraph of the text.\n\nLast paragraph."
+    assert got == {**dict.fromkeys(range(3), (both, len(both))), 3: ("First paragraph of the text.", 28), 9: ("", 0)}
+
+
 def test_article_text_without_article_elements():
     words = "A paragraph that is long enough to count as text of the page. "
     body, menu = f"<p>{words * 2}</p>" * 3, "<ul>" + "<li><a href=x>Menu entry</a></li>" * 9 + "</ul>"
@@ -186,6 +222,15 @@ def test_repeated_passages_equal_brute_force(odd_docs, no_docs, most_pieces):
     assert substring_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_repeated_passages_in_long_runs_of_one_character(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MOST_WINDOWS", 100)
+    texts = ["x" * 30_000, "y" + "x" * 20_011 + "z" * 55, "z" * 60 + "x" * 49, "x" * 49, "ab" * 5_000, "b" + "ab" * 333 + "c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in substring_dedup.remove_repeats(docs).collect()}
+    # Of the third text, the string of 55 equal letters covers all but what no earlier text has.
+    assert kept == {0: texts[0], 1: "y" + "z" * 55, 2: "x" * 49, 3: texts[3], 4: texts[4], 5: "c"}
+
+
 def test_merged_transforms_find_equal_prefixes():
     rng = random.Random(7)
     strings = [bytes(rng.choice(b"ab") for _ in range(rng.randint(12, 40))) for _ in range(60)]
@@ -208,6 +253,10 @@ def test_packing_round_trip(odd_docs, no_docs):
     for r in rows:
         assert (r["sequence_id"], r["offset"]) == divmod(at, 64) and len(r["ids"]) == 4 * r["length"]
         at += r["length"]
+    slow = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for doc_id, text in ((11, odd_rows()[10][1]), (13, "é" * 60)):
+        own = sorted((r["start"], bytes(r["ids"])) for r in rows if r["doc_id"] == doc_id)
+        assert np.frombuffer(b"".join(x for _, x in own), "<u4").tolist() == [*slow.encode(text, add_special_tokens=False).ids, 0]
     texts = b"".join(bytes(r["ids"]) for r in rows)
     ids = np.frombuffer(texts, "<u4")
     vocabulary = packing.load_vocabulary(folder)
