@@ -150,8 +150,12 @@ def repeats_by_window(pieces: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.octet_length("piece") - LENGTH + 1),
         lambda i: F.substring("piece", i, F.lit(LENGTH)))).alias("first", "window"))
     earliest = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"))
-    return windows.join(earliest, "window").filter("earliest < doc_id").select(
-        "anchor", "piece_key", "doc_id", F.col("first").cast("long"), F.col("first").cast("long").alias("last"))
+    again = windows.join(earliest, "window").filter("earliest < doc_id")
+    # Neighbouring windows become one run; a piece has at most MOST_WINDOWS.
+    piece = ["anchor", "piece_key", "doc_id"]
+    run = F.col("first") - F.row_number().over(Window.partitionBy(*piece).orderBy("first"))
+    return again.withColumn("run", run).groupBy(*piece, "run").agg(
+        F.min("first").cast("long").alias("first"), F.max("first").cast("long").alias("last")).drop("run")
 
 
 def repeated_spans(docs: DataFrame, packed: DataFrame, most_pieces: int = MOST_PIECES) -> DataFrame:
