@@ -323,6 +323,15 @@ def test_fingerprints_locate_edits():
     assert fingerprints.likeness(fingerprints.fingerprint("x"), fingerprints.fingerprint("")) == 0
 
 
+def test_inserted_words_change_few_leaves():
+    spaced, unspaced = prose(21, 300), "".join(chr(0x4E00 + i * 37 % 5000) for i in range(400))
+    for text in (spaced, unspaced, "a. b!\tc  d", "", " "):
+        assert "".join(fingerprints.cut_leaves(text)) == text
+    whole = fingerprints.fingerprint(spaced)
+    assert fingerprints.likeness(whole, fingerprints.fingerprint("new " + spaced)) > 0.97
+    assert 0.4 < fingerprints.likeness(fingerprints.fingerprint(unspaced), fingerprints.fingerprint(unspaced[:200] + "x" * 200)) < 0.8
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
     rng, rows = random.Random(3), []
     for i in range(300):  # one large family of edits, some at the edge of the limit, and single texts

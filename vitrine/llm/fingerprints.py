@@ -1,9 +1,10 @@
 """Document fingerprints: a Merkle tree over sections, paragraphs and sentences.
 
 Sections are separated by blank lines, paragraphs are lines, and a leaf is a
-sentence or, in long sentences, up to eight words.  Every inner node hashes
-its children, so equal roots mean equal texts and the branches that differ
-show where two versions were edited.
+sentence or part of one.  Characters decide where a sentence is cut, not
+counts, so an inserted word changes the leaf it falls in and no other.  Every
+inner node hashes its children, so equal roots mean equal texts and the
+branches that differ show where two versions were edited.
 
 The fingerprint is text: the root, then the leaf digests with ``;`` between
 sections and ``,`` between paragraphs.  Inner nodes are not stored because
@@ -24,8 +25,12 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-LEAF = re.compile(r"\s*(?:[^\s.!?]+[^\S\n]*){1,8}(?:[.!?]+\s*)?|\s*[.!?]+\s*|\s+")
-LEAF_DIGITS = 8
+# A leaf ends with its sentence, or after a word whose last character has a code point that leaves 3 when divided by 4.
+# Thai, Chinese and Japanese write no spaces; there such a character ends a leaf wherever it stands.
+WORD_ENDS = "".join(map(chr, range(3, 0x10000, 4)))
+UNSPACED = "".join(map(chr, [*range(0xE07, 0xE80, 8), *range(0x2E87, 0xA000, 8)]))
+LEAF_END = re.compile(rf"[.!?]+\s*|[{UNSPACED}]\s*|[{WORD_ENDS}]\s+")
+LEAF_DIGITS = 6
 ROOT_DIGITS = 32
 
 
@@ -33,11 +38,17 @@ def digest(data: str) -> str:
     return hashlib.blake2b(data.encode("utf-8", "replace"), digest_size=ROOT_DIGITS // 2).hexdigest()
 
 
+def cut_leaves(line: str) -> list[str]:
+    """The leaves of one paragraph; joined they give the paragraph again."""
+    ends = [m.end() for m in LEAF_END.finditer(line)]
+    return [line[a:b] for a, b in zip([0, *ends], [*ends, len(line)], strict=True) if a < b]
+
+
 def fingerprint(text: str | None) -> str:
     """Root and leaves of the tree over ``text``."""
     sections, roots = [], []
     for section in (text or "").split("\n\n"):
-        paragraphs = [[digest(leaf) for leaf in LEAF.findall(line)] for line in section.split("\n")]
+        paragraphs = [[digest(leaf) for leaf in cut_leaves(line)] for line in section.split("\n")]
         roots.append(digest(",".join(digest("".join(p)) for p in paragraphs)))
         sections.append(",".join("".join(leaf[:LEAF_DIGITS] for leaf in p) for p in paragraphs))
     return f"{digest(';'.join(roots))}:{';'.join(sections)}"
