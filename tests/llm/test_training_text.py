@@ -73,6 +73,16 @@ def test_directory_splits_only_full_buckets(spark):
     assert slots == {0: 1, 15: 1}
     slots = {r["slot"]: r["depth"] for r in exact_dedup.bucket_directory(keys, capacity=5, bits=4).collect()}
     assert slots == {0: 4, 15: 1}
+    copies = spark.createDataFrame([(0,)] * 11 + [(-1,)], "hash_key long")
+    pages = {r["slot"]: (r["depth"], r["pages"]) for r in exact_dedup.bucket_directory(copies, capacity=5, bits=4).collect()}
+    assert pages == {0: (0, 3), 15: (0, 3)}
+
+
+def test_copies_spread_over_pages_are_one_group(spark):
+    docs = spark.range(50).selectExpr("id as doc_id", "if(id % 5 = 0, concat('text ', id), 'same') as text")
+    keys = docs.select(F.xxhash64("text").alias("hash_key"))
+    index = exact_dedup.build_index(docs, exact_dedup.bucket_directory(keys, capacity=3)).collect()
+    assert sorted((r["keep_id"], r["group_size"]) for r in index) == [(0, 1), (1, 40)] + [(i, 1) for i in range(5, 50, 5)]
 
 
 def test_secret_spans(spark, no_docs):

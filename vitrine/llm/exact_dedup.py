@@ -2,15 +2,14 @@
 
 The index maps the 64-bit hash of a normalised text to the document that
 stays.  Its directory is indexed by the leading hash bits and doubles (one
-more bit) wherever a bucket would hold more than ``capacity`` keys, so
-buckets stay balanced whatever the number of documents.  Each bucket is a key
-range written by one owner task.  Texts that share a hash form a chain, and
-the grouping that builds a chain compares their bytes, so a hash collision
-never merges different texts.
+more bit) wherever a bucket would hold more than ``capacity`` hashes.  The
+texts are dealt to owner tasks by bucket.  An owner chains the texts that share
+a hash and compares their bytes, so a hash collision never merges different
+texts.  Every document is then looked up in its bucket.
 
-A text crosses the network once, after copies inside a task have been
-combined; a group that holds a third of all rows therefore arrives as one row
-per task.
+A bucket with more rows than its capacity, as one with very many copies of a
+text, is dealt in pages by document.  Each page has its own chains, and those of
+one bucket are joined by digest, so no task gets a whole group of copies.
 
 Defined results for odd input: a null text counts as empty; all empty texts
 are equal; rows that repeat with the same ``doc_id`` and text are copies, of
@@ -28,7 +27,7 @@ from vitrine.sources.tables import read_table
 
 # The directory never has more than 2**DIRECTORY_BITS slots, which bounds its broadcast to about 2 MB.
 DIRECTORY_BITS = 16
-BUCKET_CAPACITY = 50_000
+BUCKET_CAPACITY = 2_000
 
 
 def normalised_text(text: Column) -> Column:
@@ -41,31 +40,41 @@ def normalised_text(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), runs, " ")
 
 
+def slot_of(hash_key: Column, bits: int = DIRECTORY_BITS) -> Column:
+    return F.shiftrightunsigned(hash_key, 64 - bits)
+
+
 def bucket_directory(keys: DataFrame, capacity: int = BUCKET_CAPACITY, bits: int = DIRECTORY_BITS) -> DataFrame:
-    """Directory ``(slot, depth, bucket)`` over hashes in column ``hash_key``.
+    """Directory ``(slot, depth, bucket, pages)`` over the hashes in column ``hash_key``, one row per document.
 
     Slot = leading ``bits`` bits of a hash.  Starting from one bucket, every
-    bucket above ``capacity`` splits on its next bit; ``depth`` is the number
-    of bits a slot's bucket ended with.  At full depth a bucket is kept as it
-    is and only its chains grow.
+    bucket with more than ``capacity`` different hashes splits on its next bit;
+    ``depth`` is the number of bits a slot's bucket ended with.  What a split
+    can't part (copies, and all of a bucket at full depth) is spread over
+    ``pages`` of about ``capacity`` rows.
     """
-    slots = keys.groupBy(F.shiftrightunsigned("hash_key", 64 - bits).alias("slot")).agg(F.count("*").alias("n"))
-    levels = slots.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth")).withColumn(
+    slots = keys.groupBy(slot_of(F.col("hash_key"), bits).alias("slot")).agg(
+        F.count_distinct("hash_key").alias("n"), F.count("*").alias("documents"))
+    levels = slots.select("*", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth")).withColumn(
         "prefix", F.expr(f"shiftright(slot, {bits} - depth)"))
-    fits = levels.groupBy("depth", "prefix").agg(F.sum("n").alias("load")).filter(
+    fits = levels.groupBy("depth", "prefix").agg(F.sum("n").alias("load"), F.sum("documents").alias("rows")).filter(
         (F.col("load") <= capacity) | (F.col("depth") == bits))
-    return levels.join(fits, ["depth", "prefix"]).groupBy("slot").agg(F.min("depth").alias("depth")).withColumn(
-        "bucket", F.expr(f"shiftleft(1L, depth) + shiftright(slot, {bits} - depth)"))
+    found = levels.join(fits, ["depth", "prefix"]).groupBy("slot").agg(F.min(F.struct("depth", "rows")).alias("found"))
+    return found.select("slot", "found.depth", F.expr(f"shiftleft(1L, found.depth) + shiftright(slot, {bits} - found.depth)").alias(
+        "bucket"), F.ceil(F.col("found.rows") / capacity).alias("pages"))
 
 
 def build_index(docs: DataFrame, directory: DataFrame) -> DataFrame:
     """One row per distinct text: ``bucket, hash_key, text_sha256, keep_id, group_size``, stored by bucket."""
-    texts = docs.select("doc_id", normalised_text(F.col("text")).alias("body")).withColumn(
-        "hash_key", F.xxhash64("body")).withColumn("slot", F.shiftrightunsigned("hash_key", 64 - DIRECTORY_BITS))
-    chains = texts.join(F.broadcast(directory.select("slot", "bucket")), "slot").groupBy(
-        "bucket", "hash_key", "body").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    entries = chains.select("bucket", "hash_key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
-    return stored(entries.repartition("bucket").sortWithinPartitions("bucket", "hash_key"), "exact-index")
+    texts = docs.select("doc_id", normalised_text(F.col("text")).alias("body")).withColumn("hash_key", F.xxhash64("body"))
+    dealt = texts.withColumn("slot", slot_of(F.col("hash_key"))).join(F.broadcast(directory), "slot").select(
+        "bucket", F.pmod(F.xxhash64("doc_id"), "pages").alias("page"), "hash_key", "body", "doc_id").repartition("bucket", "page")
+    # Both groupings happen where the rows already are: owners hold whole pages, then whole buckets.
+    chains = dealt.groupBy("bucket", "page", "hash_key", "body").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("copies"))
+    entries = chains.select("bucket", "hash_key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "copies").repartition(
+        "bucket").groupBy("bucket", "hash_key", "text_sha256").agg(
+        F.min("keep_id").alias("keep_id"), F.sum("copies").alias("group_size"))
+    return stored(entries.sortWithinPartitions("bucket", "hash_key"), "exact-index")
 
 
 def find_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -77,8 +86,10 @@ def find_exact_duplicates(docs: DataFrame) -> DataFrame:
     rows = stored(docs.select("doc_id", body.alias("body")).select(
         "doc_id", F.xxhash64("body").alias("hash_key"), F.sha2("body", 256).alias("text_sha256")).groupBy(
         "doc_id", "hash_key", "text_sha256").agg(F.count("*").alias("copies")), "exact-rows")
-    index = build_index(docs, bucket_directory(rows.select("hash_key").distinct()))
-    found = rows.join(index, ["hash_key", "text_sha256"])
+    directory = stored(bucket_directory(rows), "exact-directory")
+    index = build_index(docs, directory)
+    placed = rows.withColumn("slot", slot_of(F.col("hash_key"))).join(F.broadcast(directory.select("slot", "bucket")), "slot")
+    found = placed.join(index, ["bucket", "hash_key", "text_sha256"])
     one_each = found.select("*", F.posexplode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
     return one_each.select(
         "doc_id", "keep_id", "group_size",
