@@ -342,7 +342,10 @@ def test_inserted_words_change_few_leaves():
     assert 0.4 < fingerprints.likeness(fingerprints.fingerprint(unspaced), fingerprints.fingerprint(unspaced[:200] + "x" * 200)) < 0.8
 
 
-def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
+@pytest.mark.parametrize("crowded, rare", [(1000, 50), (3, 2), (3, 1000)])
+def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs, monkeypatch, crowded, rare):
+    monkeypatch.setattr(near_dedup, "CROWDED", crowded)
+    monkeypatch.setattr(near_dedup, "RARE", rare)
     rng, rows = random.Random(3), []
     for i in range(300):  # one large family of edits, some at the edge of the limit, and single texts
         words = prose(11, 150).split() if i < 200 else prose(1000 + i, rng.randint(1, 200)).split()
@@ -352,6 +355,10 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
     # Beginnings of one text, each linked with those of nearly its length only.
     long_text = prose(12, 400).split()
     rows += [(300 + k, " ".join(long_text[:n])) for k, n in enumerate(range(399, 10, -7))]
+    # Pages from one template, most of them just under the limit, some with more of their own text in common.
+    for i in range(150):
+        own = prose(5000 + i, rng.randint(8, 50)) if i % 3 else prose(5000 + i // 9, 40) + " " + prose(6000 + i, rng.randint(0, 9))
+        rows.append((len(rows), prose(13, 150) + " " + own))
 
     def shingles(text):
         words = text.lower().split()

@@ -11,9 +11,17 @@ side has flips one bit.  What passes is decided by the exact intersection of
 the two sorted shingle arrays.
 
 A tile never lists all its pairs.  First each document is compared with the
-tile's smallest one, which is linear and settles groups of copies of any size.
-Then only documents of one tile and band that are still in different
-components are compared with each other.
+smallest set of its own band and of the next smaller one, which is linear and
+settles groups of copies of any size.  Then only documents of one tile that are
+still in different components are compared with each other.
+
+Pages from one template can fill a tile without ever linking.  In such crowded
+tiles two documents are compared only if they share a rare shingle.  In any
+fixed order of all shingles, the first one that two linked sets share is among
+the first ninth of the smaller set and the first fifth of the larger.  With
+rare shingles in front, a pair that shares none there can link only if both
+sets run out of rare shingles before that point; those are compared in their
+tile as usual, so no link is lost.
 
 Defined results for odd input: a document without words has an empty set and
 no links; with fewer than five words the whole sequence is its one shingle;
@@ -44,6 +52,9 @@ AGREE = 3
 SIGNATURE_BITS = 512
 # Largest set of a band over its smallest: a little more than two linked sets can differ by.
 BAND_WIDTH = 1.26
+# Documents that make a tile crowded, and documents that a rare shingle occurs in at most.
+CROWDED = 1000
+RARE = 50
 # Shingles hashed together: small enough for the processor's cache.
 HASHED_TOGETHER = 1 << 16
 
@@ -143,6 +154,48 @@ def exact_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInPandas(decide, "a long, b long")
 
 
+def in_order(x: str, y: str) -> Column:
+    """Whether ``x`` is the smaller set of two that are in different components and may link."""
+    return F.expr(f"{x}.root != {y}.root and ({x}.n < {y}.n or {x}.n = {y}.n and {x}.id < {y}.id)") & may_link(x, y)
+
+
+def pairs_in_tiles(rows: DataFrame, also: str = "true") -> DataFrame:
+    """Pairs ``a, b`` of one tile that may link, smaller set first; ``also`` is one more condition on both sides ``x, y``."""
+    larger = rows.withColumn("band", F.explode(F.array("band", F.col("band") - 1)))
+    return rows.alias("x").join(larger.alias("y"), F.expr(
+        f"x.tile = y.tile and x.band = y.band and x.id != x.hub and {also}") & in_order("x", "y")).select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
+def single_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per document and shingle, for ``mapInPandas``."""
+    for batch in batches:
+        for number, shingles in zip(batch["doc_id"], batch["shingles"], strict=True):
+            yield pd.DataFrame({"id": number, "shingle": np.frombuffer(shingles, "int64")})
+
+
+def pairs_in_crowds(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of crowded tiles that may link: those that share a rare shingle, and those of too few rare ones."""
+    docs = rows.groupBy("id").agg(*[F.first(c).alias(c) for c in ("root", "n", "bits")])
+    shingles = stored(sets.join(docs, sets["doc_id"] == docs["id"], "left_semi").mapInPandas(
+        single_shingles, "id long, shingle long"), "shingles")
+    rare = shingles.groupBy("shingle").agg(F.count("*").alias("found")).filter(F.col("found") <= RARE)
+    own = shingles.join(rare, "shingle").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("found", "shingle"))).alias("rare"))
+    # How far into the smaller and the larger of two linked sets their first common shingle can be.
+    signed = stored(docs.join(own, "id", "left").select(
+        "id", "root", "n", "bits", F.coalesce(F.col("rare.shingle"), F.array().cast("array<long>")).alias("rare"),
+        F.expr("int(n div 9 + 1)").alias("as_smaller"), F.expr("int(n div 5 + 1)").alias("as_larger")), "rare-shingles")
+
+    def leading(length: str) -> DataFrame:
+        return signed.select("id", "root", "n", "bits", F.explode(F.slice("rare", F.lit(1), F.col(length))).alias("shingle"))
+
+    sharing = leading("as_smaller").alias("x").join(leading("as_larger").alias("y"), F.expr(
+        "x.shingle = y.shingle") & in_order("x", "y")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    few = signed.select("id", (F.size("rare") < F.col("as_smaller")).alias("few_as_smaller"),
+                        (F.size("rare") < F.col("as_larger")).alias("few_as_larger")).filter("few_as_larger")
+    return sharing.union(pairs_in_tiles(rows.join(few, "id"), "x.few_as_smaller"))
+
+
 def stand_in_ids(docs: DataFrame) -> tuple[Column, int]:
     """Ids without nulls, and the highest real one: a row without an id gets a higher one from its text."""
     highest = max(docs.agg(F.max("doc_id")).first()[0] or 0, 0)
@@ -168,9 +221,11 @@ def link_numbered(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("tiles").alias("tiles"),
         F.first("bits").alias("bits")), "distinct-sets")
     facts = one_each.groupBy("id").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
-    members = one_each.select("id", F.explode("tiles").alias("tile"))
-    hubs = members.groupBy("tile").agg(F.min("id").alias("hub"), F.count("*").alias("size")).filter("size > 1")
-    shared = stored(members.join(hubs, "tile").select("tile", "id", "hub"), "tiles")
+    band = F.floor(F.log("n") / math.log(BAND_WIDTH)).alias("band")
+    members = one_each.select("id", "n", band, F.explode("tiles").alias("tile"))
+    together = members.groupBy("tile").agg(F.count("*").alias("size")).filter("size > 1").select("tile")
+    shared = stored(members.join(together, "tile").select("tile", "band", "id", "n"), "tiles")
+    hubs = stored(shared.groupBy("tile", "band").agg(F.min(F.struct("n", "id"))["id"].alias("hub")), "hubs")
     wanted = shared.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInPandas(
         shingle_rows, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
@@ -180,22 +235,23 @@ def link_numbered(docs: DataFrame) -> DataFrame:
         return pairs.join(a, F.col("a") == F.col("x.id")).join(b, F.col("b") == F.col("y.id")).filter(
             may_link("x", "y")).select("a", "b")
 
-    to_hub = shared.filter("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    first = stored(exact_links(bounded(to_hub), sets), "links")
+    reach = hubs.select("tile", "hub", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
+    to_hub = shared.join(reach, ["tile", "band"]).filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    first = stored(exact_links(bounded(to_hub.distinct()), sets), "links")
     roots = connected_components(first)
 
     # Tiles that still hold several components: compare across them, except what was just compared.
     placed = shared.join(roots, shared["id"] == roots["node"], "left").select(
-        "tile", "id", "hub", F.coalesce("root", "id").alias("root"))
-    mixed = placed.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                       F.count("*").alias("size")).filter("low < high and size > 2").select("tile")
-    rest = stored(placed.join(mixed, "tile").join(facts, "id").select("tile", "id", "hub", "root", "n", "bits"), "tiles")
-    band = F.floor(F.log("n") / math.log(BAND_WIDTH))
-    smaller, larger = rest.withColumn("band", band), rest.withColumn("band", F.explode(F.array(band, band - 1)))
-    across = smaller.alias("x").join(larger.alias("y"), F.expr(
-        "x.tile = y.tile and x.band = y.band and x.root != y.root and x.id != x.hub and y.id != y.hub "
-        "and (x.n < y.n or x.n = y.n and x.id < y.id)") & may_link("x", "y"))
-    second = exact_links(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets)
+        "tile", "band", "id", F.coalesce("root", "id").alias("root"))
+    mixed = placed.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).filter(
+        "low < high and size > 2").select("tile", (F.col("size") > CROWDED).alias("crowded"))
+    rest = stored(placed.join(mixed, "tile").join(hubs, ["tile", "band"]).join(facts, "id").select(
+        "tile", "band", "id", "hub", "root", "n", "bits", "crowded"), "tiles")
+    pairs = pairs_in_tiles(rest.filter("not crowded"))
+    crowded = rest.filter("crowded")
+    if not crowded.isEmpty():
+        pairs = pairs.union(pairs_in_crowds(crowded, sets))
+    second = exact_links(pairs.distinct(), sets)
     roots = connected_components(first.union(second))
 
     named = one_each.join(roots, one_each["id"] == roots["node"], "left").select(
