@@ -11,9 +11,10 @@ side has flips one bit.  What passes is decided by the exact intersection of
 the two sorted shingle arrays.
 
 A tile never lists all its pairs.  First each document is compared with the
-smallest set of its own band and of the next smaller one, which is linear and
-settles groups of copies of any size.  Then only documents of one tile that are
-still in different components are compared with each other.
+one of the smallest id, which is linear and settles groups of copies of any
+size.  All tiles of such a group tend to agree on that document, so few pairs
+are read.  Then only documents of one tile that are still in different
+components are compared with each other.
 
 Pages from one template can fill a tile without ever linking.  In such crowded
 tiles two documents are compared only if they share a rare shingle.  In any
@@ -161,9 +162,10 @@ def in_order(x: str, y: str) -> Column:
 
 def pairs_in_tiles(rows: DataFrame, also: str = "true") -> DataFrame:
     """Pairs ``a, b`` of one tile that may link, smaller set first; ``also`` is one more condition on both sides ``x, y``."""
-    larger = rows.withColumn("band", F.explode(F.array("band", F.col("band") - 1)))
-    return rows.alias("x").join(larger.alias("y"), F.expr(
-        f"x.tile = y.tile and x.band = y.band and x.id != x.hub and {also}") & in_order("x", "y")).select(
+    band = F.floor(F.log("n") / math.log(BAND_WIDTH))
+    smaller, larger = rows.withColumn("band", band), rows.withColumn("band", F.explode(F.array(band, band - 1)))
+    return smaller.alias("x").join(larger.alias("y"), F.expr(
+        f"x.tile = y.tile and x.band = y.band and x.id != x.hub and y.id != y.hub and {also}") & in_order("x", "y")).select(
         F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
@@ -221,11 +223,9 @@ def link_numbered(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("tiles").alias("tiles"),
         F.first("bits").alias("bits")), "distinct-sets")
     facts = one_each.groupBy("id").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
-    band = F.floor(F.log("n") / math.log(BAND_WIDTH)).alias("band")
-    members = one_each.select("id", "n", band, F.explode("tiles").alias("tile"))
-    together = members.groupBy("tile").agg(F.count("*").alias("size")).filter("size > 1").select("tile")
-    shared = stored(members.join(together, "tile").select("tile", "band", "id", "n"), "tiles")
-    hubs = stored(shared.groupBy("tile", "band").agg(F.min(F.struct("n", "id"))["id"].alias("hub")), "hubs")
+    members = one_each.select("id", F.explode("tiles").alias("tile"))
+    hubs = members.groupBy("tile").agg(F.min("id").alias("hub"), F.count("*").alias("size")).filter("size > 1")
+    shared = stored(members.join(hubs, "tile").select("tile", "id", "hub"), "tiles")
     wanted = shared.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInPandas(
         shingle_rows, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
@@ -235,18 +235,17 @@ def link_numbered(docs: DataFrame) -> DataFrame:
         return pairs.join(a, F.col("a") == F.col("x.id")).join(b, F.col("b") == F.col("y.id")).filter(
             may_link("x", "y")).select("a", "b")
 
-    reach = hubs.select("tile", "hub", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
-    to_hub = shared.join(reach, ["tile", "band"]).filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))
-    first = stored(exact_links(bounded(to_hub.distinct()), sets), "links")
+    to_hub = shared.filter("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    first = stored(exact_links(bounded(to_hub), sets), "links")
     roots = connected_components(first)
 
     # Tiles that still hold several components: compare across them, except what was just compared.
     placed = shared.join(roots, shared["id"] == roots["node"], "left").select(
-        "tile", "band", "id", F.coalesce("root", "id").alias("root"))
+        "tile", "id", "hub", F.coalesce("root", "id").alias("root"))
     mixed = placed.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).filter(
         "low < high and size > 2").select("tile", (F.col("size") > CROWDED).alias("crowded"))
-    rest = stored(placed.join(mixed, "tile").join(hubs, ["tile", "band"]).join(facts, "id").select(
-        "tile", "band", "id", "hub", "root", "n", "bits", "crowded"), "tiles")
+    rest = stored(placed.join(mixed, "tile").join(facts, "id").select(
+        "tile", "id", "hub", "root", "n", "bits", "crowded"), "tiles")
     pairs = pairs_in_tiles(rest.filter("not crowded"))
     crowded = rest.filter("crowded")
     if not crowded.isEmpty():
