@@ -30,6 +30,13 @@ def test_parse_feed_items(spark):
     assert items[2]["published"] is None and items[0]["summary"] == "Rates up"
 
 
+def test_feed_texts_are_decoded_once_per_step(spark):
+    feeds = spark.createDataFrame([("f", RSS)], "feed_id string, xml string")
+    plan = FD.parse_feed_items(feeds)._jdf.queryExecution().optimizedPlan().toString()
+    # Title and summary are decoded twice each, for markup inside markup, and the link once.
+    assert plan.count("unescapeHtml4") == 5
+
+
 def test_curate_drops_repeats_and_sorts_by_date(spark):
     feeds = spark.createDataFrame([("f", RSS)], "feed_id string, xml string")
     out = sorted(FD.curate(FD.parse_feed_items(feeds), ["rates"]).collect(), key=lambda r: r["rank"])

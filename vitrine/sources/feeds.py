@@ -27,11 +27,17 @@ def _tag(block: Column, tag: str) -> Column:
     return F.nullif(F.trim(cdata), F.lit(""))
 
 
-def clean_text(c: Column) -> Column:
-    """Tags removed, entities decoded, white space collapsed."""
+def clean_texts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Tags removed, entities decoded, white space collapsed in ``columns``.
+
+    Decoding names its text several times, and Spark computes each mention of
+    an unfinished text anew, so every step is a projection of its own.
+    """
     # A summary is markup inside markup: its tags appear once the references are decoded, and its text may hold more.
-    no_tags = F.regexp_replace(decode_references(F.regexp_replace(c, r"<[^>]*>", "")), r"<[^>]*>", "")
-    return collapse_ws(decode_references(no_tags))
+    for _ in range(2):
+        df = df.withColumns({c: F.regexp_replace(c, r"<[^>]*>", "") for c in columns})
+        df = df.withColumns({c: decode_references(F.col(c)) for c in columns})
+    return df.withColumns({c: collapse_ws(c) for c in columns})
 
 
 def rfc822_utc(text: Column) -> Column:
@@ -46,17 +52,17 @@ def parse_feed_items(feeds: DataFrame, id_col: str = "feed_id", xml_col: str = "
     """One row per feed item: position, title, source, link, publication time (UTC) and summary."""
     items = feeds.select(id_col, F.posexplode(F.regexp_extract_all(F.col(xml_col), F.lit(ITEM), 1))
                          .alias("position", "_b"))
-    title_full = clean_text(_tag(F.col("_b"), "title"))
-    has_source = F.instr(title_full, " - ") > 0
-    source = F.when(has_source, F.substring_index(title_full, " - ", -1))
-    title = F.when(has_source, F.expr("substring(_tf, 1, length(_tf) - length(_src) - 3)")).otherwise(title_full)
-    step = items.withColumn("_tf", title_full).withColumn("_src", source)
-    return step.select(
-        id_col, F.col("position").cast("int"),
-        title.alias("title"), F.col("_src").alias("source"),
-        decode_references(_tag(F.col("_b"), "link")).alias("link"),
-        rfc822_utc(_tag(F.col("_b"), "pubDate")).alias("published"),
-        clean_text(_tag(F.col("_b"), "description")).alias("summary"))
+    block = F.col("_b")
+    parts = items.select(
+        id_col, F.col("position").cast("int").alias("position"), _tag(block, "title").alias("_tf"),
+        _tag(block, "link").alias("_link"), _tag(block, "pubDate").alias("_date"),
+        _tag(block, "description").alias("summary"))
+    has_source = F.instr("_tf", " - ") > 0
+    source = F.when(has_source, F.substring_index("_tf", " - ", -1))
+    title = F.when(has_source, F.expr("substring(_tf, 1, length(_tf) - length(_src) - 3)")).otherwise(F.col("_tf"))
+    return clean_texts(parts, ["_tf", "summary"]).withColumn("_src", source).select(
+        id_col, "position", title.alias("title"), F.col("_src").alias("source"),
+        decode_references(F.col("_link")).alias("link"), rfc822_utc(F.col("_date")).alias("published"), "summary")
 
 
 def curate(items: DataFrame, keywords: Sequence[str], k: int = 10, id_col: str = "feed_id") -> DataFrame:
