@@ -56,3 +56,23 @@ def test_second_salary_amount_within_25_characters(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select("t", *[ci_extract(df["t"], R.SALARY_TEXT, g) for g in (1, 2)]).collect()
     assert {r[0]: (r[1], r[2]) for r in got} == texts
+
+
+def test_weekly_counts_tag_each_posting_once(spark):
+    # Made-up postings, the second without any skill.
+    raw = spark.createDataFrame(
+        [("portal", "1", "a", "Data Engineer", "Airflow e SQL", "2026-W20", "t1"),
+         ("portal", "2", "a", "Data Engineer", "nada", "2026-W20", "t1"),
+         ("portal", "3", "a", "Data Engineer", "airflow", "2026-W21", "t1")],
+        "source string, job_id string, company_slug string, title string, description string, snapshot_week string, _ingest_ts string")
+    for name, kind in [("location", "string"), ("city", "string"), ("country", "string"), ("company", "string"),
+                       ("url", "string"), ("published", "string"), ("contract_raw", "string"), ("matched_term", "string"),
+                       ("is_remote", "boolean"), ("is_pull_request", "boolean"),
+                       ("salary", "struct<min: double, max: double, currency: string>")]:
+        raw = raw.withColumn(name, F.lit(None).cast(kind))
+    rules = spark.createDataFrame([("flow", 1, ["airflow"], None), ("query", 2, [r"\bsql\b"], None)],
+                                  "tag string, position int, patterns array<string>, tool string")
+    weekly = R.weekly_tag_counts(R.clean_postings_wide(raw, rules))
+    assert {tuple(r) for r in weekly.collect()} == {("2026-W20", "flow", 1), ("2026-W20", "query", 1), ("2026-W21", "flow", 1)}
+    plan = weekly._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("(?U)airflow") == 1 and plan.count("lower(concat(") == 1
