@@ -17,18 +17,23 @@ def write_json_document(entries: DataFrame, key: str, value: Column, path: str,
                         meta: Mapping[str, object] | None = None) -> None:
     """Write ``{**meta, name: {key: value, ...}}`` with the entries in order of their keys, nulls included.
 
-    Every entry becomes a line in the task that holds it, and the lines are
-    sorted by ranges of keys, so no task ever holds the whole document.
+    Keys are unique.  Every entry becomes a line in the task that holds it, and
+    the lines are sorted by ranges of keys, so no task ever holds the whole
+    document.  The first and the last entry's lines also open and close it.
     """
     # The value alone stands between '{"v":' and '}'.
     text = F.to_json(F.struct(value.alias("v")), {"ignoreNullFields": "false"})
     lines = entries.select(F.col(key).cast("string").alias("key"), text.alias("text")).select(
-        F.lit(1).alias("part"), "key", F.substring("text", F.lit(6), F.length("text") - 6).alias("text"))
-    first = lines.agg(F.min("key")).first()[0]
-    comma = F.when(F.col("key") == F.lit(first), F.lit("")).otherwise(F.lit(","))
-    quoted = F.to_json(F.array("key"))
-    entry = F.concat(comma, F.substring(quoted, F.lit(2), F.length(quoted) - 2), F.lit(":"), F.col("text"))
+        "key", F.substring("text", F.lit(6), F.length("text") - 6).alias("text"))
+    first, last = lines.agg(F.min("key"), F.max("key")).first()
     head = "".join(f"{json.dumps(k)}:{json.dumps(v)}," for k, v in (meta or {}).items())
-    ends = entries.sparkSession.createDataFrame([(0, "", f"{{{head}{json.dumps(name)}:{{"), (2, "", "}}")], "part int, key string, text string")
-    rows = lines.select("part", "key", entry.alias("text")).union(ends)
-    rows.repartitionByRange("part", "key").sortWithinPartitions("part", "key").select("text").write.text(path)
+    opening = f"{{{head}{json.dumps(name)}:{{"
+    if first is None:
+        entries.sparkSession.createDataFrame([(opening + "}}",)], "text string").coalesce(1).write.text(path)
+        return
+    before = F.when(F.col("key") == F.lit(first), F.lit(opening)).otherwise(F.lit(","))
+    after = F.when(F.col("key") == F.lit(last), F.lit("}}")).otherwise(F.lit(""))
+    quoted = F.to_json(F.array("key"))
+    entry = F.concat(before, F.substring(quoted, F.lit(2), F.length(quoted) - 2), F.lit(":"), F.col("text"), after)
+    rows = lines.select("key", entry.alias("text"))
+    rows.repartitionByRange("key").sortWithinPartitions("key").select("text").write.text(path)
