@@ -39,6 +39,22 @@ def test_summary(spark):
     assert out[3]["excerpt"] == ""
 
 
+def test_excerpt_is_the_first_trimmed_line_that_is_not_blank(spark):
+    # Made-up texts with blank lines, odd white space and line ends, and their excerpts.
+    cases = [(None, None), ("", ""), (" \t\r\n\u00a0\n", ""), ("x", "x"), ("\r\n \u2003 a  b \u3000\r\nc", "a  b"), ("a\rb \r\r\nc", "a\rb"),
+             ("\u2028a\u2028b\u0085\n", "a\u2028b"), ("\u200b \nc", "\u200b"), ("\n" + "é" * 199 + " " * 9 + "z", "é" * 199 + " "),
+             ("😀" * 201, "😀" * 200)]
+    df = spark.createDataFrame([(1, text) for text, _ in cases], "doc_id long, text string").coalesce(1)
+    assert [r["excerpt"] for r in D.summarize(df).collect()] == [excerpt for _, excerpt in cases]
+
+
+def test_summary_does_not_trim_every_line_of_a_text(spark):
+    """Trimming a line takes time with the square of its longest gap, and only the first line is needed."""
+    df = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    plan = D.summarize(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" not in plan and "regexp_replace(" not in plan, plan
+
+
 def test_links(spark):
     html = '<a HREF="/a?x=1">a</a><a href="/a">b</a><a data-href="/no">c</a><a href="?q">d</a><a href="mail">e</a>'
     df = spark.createDataFrame([(1, html)], "page_id bigint, html string")

document_summary: read the excerpt without trimming every line

Symptom: Summaries took 126 CPU seconds a GB, and one text with a long gap inside a line could hold up a task: doubling the gap took about four times as long.
Evidence: The excerpt split each text into lines and trimmed all of them with a pattern that tries every blank of a gap anew, though only the first line that is not blank is kept. Over more documents the cost already grew in proportion (power 0.99), and nothing is shuffled.
Fix: One pattern finds the first line that is not blank, already trimmed, and reads no further. Excerpts are the same.
Effect: at 1 GB of input CPU 353 -> 248 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1464 -> 661 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 5.89 GB, longest task 35 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 189 -> 122 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -46,6 +46,11 @@ def page_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- summaries
 
+# The first line that is not blank, trimmed: from the first character that is
+# not white space to the last such character of its line.
+FIRST_LINE = r"(?U)\S(?:[^\n]*\S)?"
+
+
 def summarize(docs: DataFrame) -> DataFrame:
     """Word count, reading time, hashtags and first-paragraph excerpt per document."""
     text = F.col("text")
@@ -53,9 +58,7 @@ def summarize(docs: DataFrame) -> DataFrame:
     tags = F.regexp_extract_all(text, F.lit(r"#([\p{L}\p{N}_]+)"), 1)
     tags = F.filter(F.transform(F.coalesce(tags, F.array()), lambda t: F.lower(t)), lambda t: F.length(t) > 2)
     tags = F.slice(F.array_sort(F.array_distinct(tags)), 1, MAX_TAGS)
-    lines = F.transform(F.split(text, r"\r?\n"), lambda s: F.regexp_replace(s, r"^(?U)\s+|(?U)\s+$", ""))
-    first = F.get(F.filter(lines, lambda s: s != ""), 0)
-    excerpt = F.when(text.isNotNull(), F.coalesce(F.substring(first, 1, EXCERPT_CHARS), F.lit("")))
+    excerpt = F.substring(F.regexp_extract(text, FIRST_LINE, 0), 1, EXCERPT_CHARS)
     return docs.select(
         "doc_id", words.alias("words"),
         F.greatest(F.lit(1), F.ceil(words / WORDS_PER_MINUTE)).cast("int").alias("read_minutes"),
