@@ -32,6 +32,29 @@ def test_revisions_compare_first_and_last_landing(spark):
     assert {r["series"]: tuple(r)[4:] for r in got.collect()} == {"a": (2, 10.0, 12.0, 20.0), "b": (2, 0.0, -4.0, None), "d": (2, -8.0, -9.0, -12.5)}
 
 
+POINTS = "source string, series string, entity string, date date, value double, _ingest_ts string"
+
+
+def test_revisions_of_odd_rows(spark):
+    day = dt.date(2026, 1, 1)
+    # Made-up figures: no entity, no date, a landing without a time, repeated rows, and zeros of either sign.
+    rows = [("t", "a", None, day, 1.0, "1"), ("t", "a", None, day, 3.0, "2"), ("t", "b", "e", None, 4.0, "1"), ("t", "b", "e", None, 2.0, "2"),
+            ("t", "c", "e", day, 1.0, None), ("t", "c", "e", day, 2.0, "1"), ("t", "d", "e", day, -0.0, "1"), ("t", "d", "e", day, 0.0, "2"),
+            ("t", "f", "e", day, -0.0, "1"), ("t", "f", "e", day, 7.0, "2"), ("t", "g", "e", day, 5.0, "1")]
+    got = series.revisions(spark.createDataFrame(rows * 3, POINTS)).collect()
+    assert sorted(tuple(r)[1:] for r in got) == [("a", None, day, 2, 1.0, 3.0, 200.0), ("b", "e", None, 2, 4.0, 2.0, -50.0),
+                                                 ("c", "e", day, 1, 1.0, 2.0, 100.0), ("f", "e", day, 2, 0.0, 7.0, None)]
+    assert series.revisions(spark.createDataFrame([], POINTS)).count() == 0
+
+
+def test_revisions_shuffle_one_value_per_landing(spark):
+    points = spark.createDataFrame([("t", "a", "e", dt.date(2026, 1, 1), 1.0, "1")], POINTS)
+    plan = series.revisions(points)._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = [line for line in plan.splitlines() if "functions=[partial_" in line][-1]
+    assert "partial_max" in before_shuffle and "partial_min" not in before_shuffle, plan
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
 def test_house_effects_equal_pairwise_comparison(spark):
     rng = random.Random(3)
     rows = [("BR", "presidente", rng.choice(["A", " A ", "B", "C"]), dt.date(2026, 1, 1) + dt.timedelta(rng.randrange(300)), rng.choice("XY"),

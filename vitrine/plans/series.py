@@ -87,13 +87,13 @@ def all_series_table(spark: SparkSession, base_dir: str, root: str | None = None
 def revisions(points: DataFrame) -> DataFrame:
     """Figures whose last landed value differs from the first, from points with ``_ingest_ts``.
 
-    Within one landing the largest figure counts.
+    Within one landing the largest figure counts.  It is found first, so that
+    one value per landing is shuffled and not a first and a last one.
     """
-    found = points.groupBy(*POINT).agg(
-        F.count_distinct("_ingest_ts").alias("landings"),
-        F.min(F.struct("_ingest_ts", (-F.col("value")).alias("value"))).alias("first"),
-        F.max(F.struct("_ingest_ts", "value")).alias("last"))
-    first, last = -F.col("first.value") + F.lit(0.0), F.col("last.value")
+    landed = points.groupBy(*POINT, "_ingest_ts").agg(F.max(F.struct("_ingest_ts", "value")).alias("figure"))
+    found = landed.groupBy(*POINT).agg(
+        F.count("_ingest_ts").alias("landings"), F.min("figure").alias("first"), F.max("figure").alias("last"))
+    first, last = F.col("first.value") + F.lit(0.0), F.col("last.value")
     return found.select(*POINT, "landings", first.alias("first_value"), last.alias("last_value"), F.when(first != 0, round_half_away(
         (last - first) / F.abs(first) * 100, 1)).alias("change_pct")).filter("first_value <> last_value")
 
